@@ -9,7 +9,9 @@ folder inside the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlake.plans import quality, suite
 from marketlake.plans.warehouse import Warehouse
 from marketlake.session import apply_settings
 
@@ -63,3 +65,84 @@ def staged_order_items_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line fact built straight from the source tables (one load time)."""
     return warehouse(spark, data_dir).order_line_fact
+
+
+quality_issues = _model("quality_issues")
+quality_summary = _model("quality_summary")
+quality_report = _model("quality_report")
+
+
+def _checked(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse whose shared models are written once under the scratch folder."""
+    from marketlake.session import new_work_dir
+    w = warehouse(spark, data_dir)
+    w.materialize_all(new_work_dir(spark, "models"))
+    return w
+
+
+def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unique_key_violations(warehouse(spark, data_dir))
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.not_null_violations(warehouse(spark, data_dir))
+
+
+def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.accepted_value_violations(warehouse(spark, data_dir))
+
+
+def orphan_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_key_violations(warehouse(spark, data_dir))
+
+
+def expression_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.expression_violations(warehouse(spark, data_dir))
+
+
+def customer_version_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.customer_version_overlaps(warehouse(spark, data_dir).customer_history_dim)
+
+
+def current_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return quality.current_version_counts(w.address_observations, w.customer_history_dim)
+
+
+def point_in_time_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return quality.point_in_time_mismatches(w.order_line_fact, w.staged_orders, w.staged_customers,
+                                            w.customer_history_dim)
+
+
+def fact_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return quality.fact_raw_reconciliation(w.raw["order_items"], w.order_line_fact)
+
+
+def share_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.share_sum_check(warehouse(spark, data_dir).category_share_monthly)
+
+
+def payment_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.payment_mismatch_rate(warehouse(spark, data_dir).order_fact)
+
+
+def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared test over models written once to the scratch folder."""
+    return suite.data_test_suite(spark, _checked(spark, data_dir))
+
+
+def mart_contract_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract check and gated publish of the customer dimension and the line fact.
+
+    Each model is written as a candidate, checked, and published to a catalog
+    under the scratch folder only when it passes; the violations are returned.
+    """
+    from marketlake.session import new_work_dir
+    w = warehouse(spark, data_dir)
+    catalog = suite.Catalog(spark, new_work_dir(spark, "published"))
+    dim = catalog.publish_checked(w.customer_history_dim, "customer_history_dim")
+    fact = catalog.publish_checked(w.order_line_fact, "order_line_fact",
+                                   partition=("purchase_month", F.trunc(F.col("purchased_at").cast("date"), "month")))
+    return dim.unionByName(fact)

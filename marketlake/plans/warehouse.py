@@ -17,10 +17,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import dimensions, facts, marts, staging
+from marketlake.plans import dimensions, facts, marts, quality, staging
 from marketlake.sources.tables import RawTables
 
 
+# Models read by many consumers, written once per build in this order.
+MATERIALIZED_MODELS = ("customer_history_dim", "order_fact", "order_line_fact", "category_monthly")
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, raw: RawTables, calendar: DataFrame | None = None):
         self.spark = spark
@@ -152,6 +156,20 @@ class Warehouse:
     def delivery_days_quantiles(self) -> DataFrame:
         return marts.delivery_days_quantiles(self.order_fact)
 
+    # quality
+    @cached_property
+    def quality_issues(self) -> DataFrame:
+        return self._get("quality_issues", lambda: quality.quality_issues(
+            self.staged_orders, self.order_fact, self.staged_products, self.seller_dim))
+
+    @cached_property
+    def quality_summary(self) -> DataFrame:
+        return quality.quality_summary(self.quality_issues)
+
+    @cached_property
+    def quality_report(self) -> DataFrame:
+        return quality.quality_report(self.quality_summary, self.order_line_fact)
+
     # materialisation
     def _get(self, name: str, build) -> DataFrame:
         return self._materialized.get(name) or build()
@@ -167,13 +185,17 @@ class Warehouse:
             self.__dict__.pop(dependant, None)
         return written
 
+    def materialize_all(self, root: str, names=MATERIALIZED_MODELS) -> None:
+        """Write the shared upstream models once so that later consumers read tables, not plans."""
+        for name in names:
+            self.materialize(name, f"{root.rstrip('/')}/{name}")
 
 # Models whose cached plan must be rebuilt after a model they read is materialised.
 _DEPENDANTS = {
     "customer_history_dim": ("customer_version_at_purchase", "order_line_fact"),
-    "order_line_fact": ("category_monthly", "category_share_monthly", "category_price_bands",
+    "order_line_fact": ("quality_report", "category_monthly", "category_share_monthly", "category_price_bands",
                         "seller_performance", "seller_gmv_concentration", "price_band_totals"),
-    "order_fact": ("category_monthly", "category_share_monthly", "category_price_bands", "seller_performance",
+    "order_fact": ("quality_issues", "quality_summary", "quality_report", "category_monthly", "category_share_monthly", "category_price_bands", "seller_performance",
                    "seller_gmv_concentration", "price_band_totals", "delivery_review_impact",
                    "delivery_days_quantiles"),
     "category_monthly": ("category_share_monthly",),
