@@ -146,3 +146,116 @@ def mart_contract_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = catalog.publish_checked(w.order_line_fact, "order_line_fact",
                                    partition=("purchase_month", F.trunc(F.col("purchased_at").cast("date"), "month")))
     return dim.unionByName(fact)
+
+
+# -- order message stream -------------------------------------------------------
+
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_settings(spark)
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/order_messages.parquet").select(
+        F.col("msg_offset").cast("long"), F.col("arrival_ts").cast("timestamp"), F.col("value").cast("string"))
+
+
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed message table read as a stream source."""
+    from marketlake.streaming.runner import read_message_files
+    return read_message_files(spark, f"{data_dir.rstrip('/')}/order_messages.parq[u]et")
+
+
+class StreamRun:
+    """One drained run of the order streams over the landed messages, stored under the scratch folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, with_kept: bool = False):
+        from marketlake.session import new_work_dir
+        from marketlake.streaming.runner import run_order_streams
+        from marketlake.streaming.store import StreamStore
+        apply_settings(spark)
+        self.work = new_work_dir(spark, "stream")
+        self.store = StreamStore(spark, f"{self.work}/tables")
+        self.checkpoints = f"{self.work}/checkpoints"
+        self.reports = run_order_streams(spark, message_stream(spark, data_dir), self.store, self.checkpoints,
+                                         with_kept=with_kept)
+
+
+def message_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlake.streaming.messages import classify_messages
+    return classify_messages(messages(spark, data_dir))
+
+
+def daily_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlake.streaming.messages import daily_purchase_totals as totals, parse_messages
+    return totals(parse_messages(messages(spark, data_dir)))
+
+
+def milestone_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlake.streaming.events import milestone_events as events
+    w = warehouse(spark, data_dir)
+    return events(w.staged_orders, w.order_item_totals)
+
+
+def event_json_export(spark: SparkSession, data_dir: str, records_per_file: int = 5000) -> DataFrame:
+    """Publish milestone events as JSON-lines files under the scratch folder and read them back."""
+    from marketlake.session import new_work_dir
+    from marketlake.streaming.events import publish_events, read_published
+    path = new_work_dir(spark, "events-json")
+    publish_events(milestone_events(spark, data_dir), path, records_per_file)
+    return read_published(spark, path)
+
+
+def order_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return StreamRun(spark, data_dir).store.events()
+
+
+def quarantine_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return StreamRun(spark, data_dir).store.quarantine()
+
+
+def order_stage_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return StreamRun(spark, data_dir).store.state()
+
+
+def stream_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return StreamRun(spark, data_dir).store.batch_log()
+
+
+def daily_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return StreamRun(spark, data_dir).store.daily().select(
+        "purchase_date", "orders", "items_value", "freight_value", "batch_id")
+
+
+def purchase_dedup_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return StreamRun(spark, data_dir, with_kept=True).store.kept_purchases().drop("batch_id")
+
+
+def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress of two runs over the same checkpoints: the second finds no new data."""
+    from marketlake.streaming.runner import progress_rows, run_order_streams
+    run = StreamRun(spark, data_dir)
+    again = run_order_streams(spark, message_stream(spark, data_dir), run.store, run.checkpoints)
+    return progress_rows(spark, "run-1", run.reports).unionByName(progress_rows(spark, "run-2", again))
+
+
+def event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlake.streaming.checks import event_reconciliation as check
+    from marketlake.streaming.messages import parse_messages
+    run = StreamRun(spark, data_dir)
+    return check(parse_messages(messages(spark, data_dir)), run.store.events(), run.store.quarantine())
+
+
+def order_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlake.streaming.checks import order_state_reconciliation as check
+    run = StreamRun(spark, data_dir)
+    return check(run.store.state(), run.store.events())
+
+
+def daily_window_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlake.streaming.checks import daily_window_reconciliation as check
+    from marketlake.streaming.messages import parse_messages
+    run = StreamRun(spark, data_dir)
+    return check(parse_messages(messages(spark, data_dir)), run.store.daily())
+
+
+def stream_batch_event_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlake.streaming.checks import stream_batch_event_agreement as check
+    run = StreamRun(spark, data_dir)
+    return check(run.store.events(), milestone_events(spark, data_dir))

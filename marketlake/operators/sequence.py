@@ -18,37 +18,26 @@ partitioning differs. ``bucket`` must be non-decreasing along ``order``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-@dataclass
-class ScanSpec:
-    """What to compute in one scan.
-
-    prev: ``{out: value}`` – the last non-NULL ``value`` of an earlier row;
-    next: ``{out: value}`` – the first non-NULL ``value`` of a later row;
-    count: ``{out: flag}`` – number of rows up to and including this one where ``flag`` is true.
-    Wrap a value in ``struct`` to make the previous row's NULL count as a value.
-    """
-
-    prev: dict[str, Column]
-    next: dict[str, Column]
-    count: dict[str, Column]
-
-
 def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
          prev: dict[str, Column] | None = None, next: dict[str, Column] | None = None,
-         count: dict[str, Column] | None = None) -> DataFrame:
-    """Add the columns of ``prev``, ``next`` and ``count`` to ``df`` (see module doc).
+         count: dict[str, Column] | None = None, max_before: dict[str, Column] | None = None) -> DataFrame:
+    """Add the columns of ``prev``, ``next``, ``count`` and ``max_before`` to ``df``.
+
+    prev: ``{out: value}`` – the last non-NULL ``value`` of an earlier row of the key;
+    next: ``{out: value}`` – the first non-NULL ``value`` of a later row;
+    count: ``{out: flag}`` – rows up to and including this one where ``flag`` is true;
+    max_before: ``{out: value}`` – the largest ``value`` among earlier rows.
+    Wrap a value in ``struct`` to make an earlier row's NULL count as a value.
 
     ``order`` holds ascending sort expressions (Spark's default NULLs first)
     and should make rows unique within a key; ``bucket`` is an orderable
     expression that never decreases along ``order``.
     """
-    prev, next, count = prev or {}, next or {}, count or {}
+    prev, next, count, mx = prev or {}, next or {}, count or {}, max_before or {}
     staged = df.withColumn("_bkt", bucket)
     for i, (_, v) in enumerate(prev.items()):
         staged = staged.withColumn(f"_pv{i}", v)
@@ -56,6 +45,8 @@ def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
         staged = staged.withColumn(f"_nv{i}", v)
     for i, (_, v) in enumerate(count.items()):
         staged = staged.withColumn(f"_cf{i}", F.coalesce(v.cast("boolean"), F.lit(False)).cast("long"))
+    for i, (_, v) in enumerate(mx.items()):
+        staged = staged.withColumn(f"_mv{i}", v)
     order_struct = F.struct(*[o.alias(f"_o{j}") for j, o in enumerate(order)])
     staged = staged.withColumn("_ord", order_struct)
 
@@ -71,6 +62,9 @@ def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
     for i in range(len(count)):
         inner = inner.withColumn(f"_cin{i}", F.sum(f"_cf{i}").over(w_upto))
 
+    for i in range(len(mx)):
+        inner = inner.withColumn(f"_min{i}", F.max(f"_mv{i}").over(w_before))
+
     aggs = []
     for i in range(len(prev)):
         aggs.append(F.max_by(f"_pv{i}", F.when(F.col(f"_pv{i}").isNotNull(), F.col("_ord"))).alias(f"_plast{i}"))
@@ -78,10 +72,13 @@ def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
         aggs.append(F.min_by(f"_nv{i}", F.when(F.col(f"_nv{i}").isNotNull(), F.col("_ord"))).alias(f"_nfirst{i}"))
     for i in range(len(count)):
         aggs.append(F.sum(f"_cf{i}").alias(f"_ctot{i}"))
+    for i in range(len(mx)):
+        aggs.append(F.max(f"_mv{i}").alias(f"_mtot{i}"))
     summary = staged.groupBy(*part).agg(*aggs) if aggs else staged.select(*part).distinct()
 
-    k_before = Window.partitionBy(*key).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    k_after = Window.partitionBy(*key).orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
+    key_window = Window.partitionBy(*key) if key else Window.partitionBy()
+    k_before = key_window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    k_after = key_window.orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
     carried = summary
     for i in range(len(prev)):
         carried = carried.withColumn(f"_pcar{i}", F.last(f"_plast{i}", ignorenulls=True).over(k_before))
@@ -89,7 +86,10 @@ def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
         carried = carried.withColumn(f"_ncar{i}", F.first(f"_nfirst{i}", ignorenulls=True).over(k_after))
     for i in range(len(count)):
         carried = carried.withColumn(f"_ccar{i}", F.coalesce(F.sum(f"_ctot{i}").over(k_before), F.lit(0)))
-    carried = carried.select(*part, *[c for c in carried.columns if c.startswith(("_pcar", "_ncar", "_ccar"))])
+    for i in range(len(mx)):
+        carried = carried.withColumn(f"_mcar{i}", F.max(f"_mtot{i}").over(k_before))
+    carried = carried.select(*part, *[c for c in carried.columns
+                                      if c.startswith(("_pcar", "_ncar", "_ccar", "_mcar"))])
 
     out = inner.join(carried, part, "left")
     outs = {}
@@ -99,4 +99,6 @@ def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
         outs[name] = F.coalesce(F.col(f"_nin{i}"), F.col(f"_ncar{i}"))
     for i, name in enumerate(count):
         outs[name] = (F.col(f"_cin{i}") + F.col(f"_ccar{i}")).cast("long")
+    for i, name in enumerate(mx):
+        outs[name] = F.greatest(F.col(f"_min{i}"), F.col(f"_mcar{i}"))
     return out.select(*df.columns, *[e.alias(n) for n, e in outs.items()])
