@@ -259,3 +259,147 @@ def stream_batch_event_agreement(spark: SparkSession, data_dir: str) -> DataFram
     from marketlake.streaming.checks import stream_batch_event_agreement as check
     run = StreamRun(spark, data_dir)
     return check(run.store.events(), milestone_events(spark, data_dir))
+
+
+# -- loads ------------------------------------------------------------------------
+
+class HeaderDrift(RuntimeError):
+    """A source file's columns differ from its contract; its load is stopped."""
+
+
+def landed_sources(spark: SparkSession, data_dir: str, names=None) -> dict:
+    """Landed source tables with the SHA-256 of each file, after a header check.
+
+    The check compares each file's column names with its contract; any
+    drift stops the load before anything is written.
+    """
+    from marketlake.sources.contracts import SOURCES
+    from marketlake.sources.files import contracts_frame, file_manifest, header_report
+    from marketlake.sources.loader import Landed
+    from marketlake.sources.tables import read_source, source_path
+    apply_settings(spark)
+    names = list(names or SOURCES)
+    paths = [source_path(data_dir, n) for n in names]
+    headers = spark.createDataFrame(
+        [(n, f"{n}.parquet", spark.read.parquet(p).columns) for n, p in zip(names, paths)],
+        "source string, file_name string, names array<string>")
+    bad = header_report(headers, contracts_frame(spark, [SOURCES[n] for n in names])).where(~F.col("ok")).collect()
+    if bad:
+        raise HeaderDrift("; ".join(f"{r['file_name']}: missing {r['missing']}, unexpected {r['unexpected']}, "
+                                    f"reordered {r['reordered']}" for r in bad))
+    sums = {r["file_name"]: r["sha256"] for r in file_manifest(spark, paths).select("file_name", "sha256").collect()}
+    return {n: Landed(read_source(spark, data_dir, n), sums.get(f"{n}.parquet")) for n in names}
+
+
+def purchase_span(spark: SparkSession, data_dir: str):
+    """First and last purchase time of the landed orders (one global aggregate)."""
+    from marketlake.sources.loader import purchase_time
+    from marketlake.sources.tables import read_source
+    orders = read_source(spark, data_dir, "market_orders")
+    row = orders.select(purchase_time(orders).alias("t")).agg(F.min("t"), F.max("t")).first()
+    return row[0], row[1]
+
+
+def _first_month(spark: SparkSession, data_dir: str):
+    import datetime as dt
+    lo, _ = purchase_span(spark, data_dir)
+    start = dt.datetime(lo.year, lo.month, 1)
+    end = dt.datetime(start.year + (start.month == 12), start.month % 12 + 1, 1)
+    return start, end
+
+
+def month_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first purchase month as one raw batch under the scratch folder; return its audit rows."""
+    from marketlake.session import new_work_dir
+    from marketlake.sources.loader import load_interval
+    start, end = _first_month(spark, data_dir)
+    landed = landed_sources(spark, data_dir)
+    return load_interval(spark, landed, f"{new_work_dir(spark, 'raw')}", start, end)
+
+
+def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the whole purchase span as calendar-month batches; return one row per window and table."""
+    import datetime as dt
+    from marketlake.session import new_work_dir
+    from marketlake.sources.loader import backfill_monthly
+    lo, hi = purchase_span(spark, data_dir)
+    audit = backfill_monthly(spark, landed_sources(spark, data_dir), new_work_dir(spark, "raw"), lo,
+                             hi + dt.timedelta(seconds=1))
+    return audit.select("batch_id", "table_name", "rows_loaded")
+
+
+def lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the four lookup tables into an empty raw store; return the tables refreshed."""
+    from marketlake.session import new_work_dir
+    from marketlake.sources.contracts import LOOKUP_SOURCES
+    from marketlake.sources.loader import refresh_lookups
+    return refresh_lookups(spark, landed_sources(spark, data_dir, LOOKUP_SOURCES), new_work_dir(spark, "raw"))
+
+
+def month_reload_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first purchase month twice; raw rows after the second load equal those after the first."""
+    from marketlake.session import new_work_dir
+    from marketlake.sources.contracts import ORDER_SOURCES
+    from marketlake.sources.loader import load_interval, read_audit, read_raw_table
+    start, end = _first_month(spark, data_dir)
+    batch_id = start.strftime("%Y-%m-%d")
+    landed = landed_sources(spark, data_dir, ORDER_SOURCES)
+    root = new_work_dir(spark, "raw")
+    first = load_interval(spark, landed, root, start, end).select("table_name", F.col("rows_loaded").alias("first_rows"))
+    first = spark.createDataFrame(first.collect(), "table_name string, first_rows bigint")
+    load_interval(spark, landed, root, start, end)
+    raw_rows = None
+    for name in ORDER_SOURCES:
+        n = read_raw_table(spark, root, name).where(F.col("_batch_id") == batch_id).agg(
+            F.count(F.lit(1)).alias("raw_rows")).select(F.lit(name).alias("table_name"), "raw_rows")
+        raw_rows = n if raw_rows is None else raw_rows.unionByName(n)
+    audits = read_audit(spark, root).where(F.col("batch_id") == batch_id).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("audit_rows"))
+    return raw_rows.join(first, "table_name").join(audits, "table_name").select(
+        "table_name", "raw_rows", "first_rows", "audit_rows")
+
+
+def _raw_store(spark: SparkSession, root: str):
+    from marketlake.sources.tables import RawTables
+    return RawTables.from_raw_store(spark, root)
+
+
+def order_line_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first half of the purchase months, update the stored fact, load the rest, update again.
+
+    Returns the whole stored fact after the second run.
+    """
+    import datetime as dt
+    from marketlake.plans.incremental import update_line_fact
+    from marketlake.session import new_work_dir
+    from marketlake.sources.loader import load_batches, month_windows, read_audit, refresh_lookups
+    lo, hi = purchase_span(spark, data_dir)
+    windows = month_windows(lo, hi + dt.timedelta(seconds=1))
+    landed = landed_sources(spark, data_dir)
+    work = new_work_dir(spark, "incremental")
+    raw_root, fact_root = f"{work}/raw", f"{work}/fact"
+    refresh_lookups(spark, landed, raw_root)
+    half = len(windows) // 2
+    result = None
+    for part in (windows[:half], windows[half:]):
+        load_batches(spark, landed, raw_root, part)
+        result = update_line_fact(spark, _raw_store(spark, raw_root), read_audit(spark, raw_root), fact_root)
+    return result
+
+
+def incremental_full_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-by-month loads with an incremental fact update after each, against one full rebuild."""
+    import datetime as dt
+    from marketlake.plans.incremental import fact_differences, full_line_fact, update_line_fact
+    from marketlake.session import new_work_dir
+    from marketlake.sources.loader import load_batches, month_windows, read_audit, refresh_lookups
+    lo, hi = purchase_span(spark, data_dir)
+    landed = landed_sources(spark, data_dir)
+    work = new_work_dir(spark, "equivalence")
+    raw_root, fact_root = f"{work}/raw", f"{work}/fact"
+    refresh_lookups(spark, landed, raw_root)
+    incremental = None
+    for window in month_windows(lo, hi + dt.timedelta(seconds=1)):
+        load_batches(spark, landed, raw_root, [window])
+        incremental = update_line_fact(spark, _raw_store(spark, raw_root), read_audit(spark, raw_root), fact_root)
+    return fact_differences(incremental, full_line_fact(spark, _raw_store(spark, raw_root)))
