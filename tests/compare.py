@@ -1,0 +1,57 @@
+"""Helpers to compare a Spark result with a DuckDB result row by row."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+
+SOURCE_TABLES = ["market_orders", "order_items", "order_payments", "order_reviews", "order_customers", "products",
+                 "sellers", "category_translation", "geolocation", "order_messages"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in SOURCE_TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v == v else None
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def normalise(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=_key)
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, normalise([tuple(r) for r in df.collect()])
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.sql(sql)
+    return rel.columns, normalise(rel.fetchall())
+
+
+def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
+    sa, sb = set(a), set(b)
+    only_a = [r for r in a if r not in sb][:limit]
+    only_b = [r for r in b if r not in sa][:limit]
+    return f"only spark: {only_a}\nonly reference: {only_b}"
