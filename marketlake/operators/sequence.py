@@ -12,6 +12,8 @@ levels:
    key has few rows here;
 3. the carried-in summary is joined back on ``(key, bucket)``.
 
+Steps 1 and 2 share one shuffle on ``(key, bucket)``: the summary aggregates
+the already partitioned rows, and the join back reuses that exchange.
 Results equal the single-window scan (tests compare both); only the
 partitioning differs. ``bucket`` must be non-decreasing along ``order``.
 """
@@ -38,67 +40,48 @@ def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
     expression that never decreases along ``order``.
     """
     prev, next, count, mx = prev or {}, next or {}, count or {}, max_before or {}
-    staged = df.withColumn("_bkt", bucket)
-    for i, (_, v) in enumerate(prev.items()):
-        staged = staged.withColumn(f"_pv{i}", v)
-    for i, (_, v) in enumerate(next.items()):
-        staged = staged.withColumn(f"_nv{i}", v)
-    for i, (_, v) in enumerate(count.items()):
-        staged = staged.withColumn(f"_cf{i}", F.coalesce(v.cast("boolean"), F.lit(False)).cast("long"))
-    for i, (_, v) in enumerate(mx.items()):
-        staged = staged.withColumn(f"_mv{i}", v)
-    order_struct = F.struct(*[o.alias(f"_o{j}") for j, o in enumerate(order)])
-    staged = staged.withColumn("_ord", order_struct)
+    staged_cols = {"_bkt": bucket, "_ord": F.struct(*[o.alias(f"_o{j}") for j, o in enumerate(order)])}
+    staged_cols.update({f"_pv{i}": v for i, v in enumerate(prev.values())})
+    staged_cols.update({f"_nv{i}": v for i, v in enumerate(next.values())})
+    staged_cols.update({f"_cf{i}": F.coalesce(v.cast("boolean"), F.lit(False)).cast("long")
+                        for i, v in enumerate(count.values())})
+    staged_cols.update({f"_mv{i}": v for i, v in enumerate(mx.values())})
+    staged = df.withColumns(staged_cols)
 
     part = [*key, "_bkt"]
-    w_before = Window.partitionBy(*part).orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
-    w_after = Window.partitionBy(*part).orderBy("_ord").rowsBetween(1, Window.unboundedFollowing)
-    w_upto = Window.partitionBy(*part).orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
-    inner = staged
-    for i in range(len(prev)):
-        inner = inner.withColumn(f"_pin{i}", F.last(f"_pv{i}", ignorenulls=True).over(w_before))
-    for i in range(len(next)):
-        inner = inner.withColumn(f"_nin{i}", F.first(f"_nv{i}", ignorenulls=True).over(w_after))
-    for i in range(len(count)):
-        inner = inner.withColumn(f"_cin{i}", F.sum(f"_cf{i}").over(w_upto))
+    by_part = Window.partitionBy(*part).orderBy("_ord")
+    w_before = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    w_after = by_part.rowsBetween(1, Window.unboundedFollowing)
+    w_upto = by_part.rowsBetween(Window.unboundedPreceding, 0)
+    inner_cols = {}
+    inner_cols.update({f"_pin{i}": F.last(f"_pv{i}", ignorenulls=True).over(w_before) for i in range(len(prev))})
+    inner_cols.update({f"_nin{i}": F.first(f"_nv{i}", ignorenulls=True).over(w_after) for i in range(len(next))})
+    inner_cols.update({f"_cin{i}": F.sum(f"_cf{i}").over(w_upto) for i in range(len(count))})
+    inner_cols.update({f"_min{i}": F.max(f"_mv{i}").over(w_before) for i in range(len(mx))})
+    inner = staged.withColumns(inner_cols)
 
-    for i in range(len(mx)):
-        inner = inner.withColumn(f"_min{i}", F.max(f"_mv{i}").over(w_before))
+    aggs = [F.max_by(f"_pv{i}", F.when(F.col(f"_pv{i}").isNotNull(), F.col("_ord"))).alias(f"_plast{i}")
+            for i in range(len(prev))]
+    aggs += [F.min_by(f"_nv{i}", F.when(F.col(f"_nv{i}").isNotNull(), F.col("_ord"))).alias(f"_nfirst{i}")
+             for i in range(len(next))]
+    aggs += [F.sum(f"_cf{i}").alias(f"_ctot{i}") for i in range(len(count))]
+    aggs += [F.max(f"_mv{i}").alias(f"_mtot{i}") for i in range(len(mx))]
+    summary = inner.groupBy(*part).agg(*aggs)
 
-    aggs = []
-    for i in range(len(prev)):
-        aggs.append(F.max_by(f"_pv{i}", F.when(F.col(f"_pv{i}").isNotNull(), F.col("_ord"))).alias(f"_plast{i}"))
-    for i in range(len(next)):
-        aggs.append(F.min_by(f"_nv{i}", F.when(F.col(f"_nv{i}").isNotNull(), F.col("_ord"))).alias(f"_nfirst{i}"))
-    for i in range(len(count)):
-        aggs.append(F.sum(f"_cf{i}").alias(f"_ctot{i}"))
-    for i in range(len(mx)):
-        aggs.append(F.max(f"_mv{i}").alias(f"_mtot{i}"))
-    summary = staged.groupBy(*part).agg(*aggs) if aggs else staged.select(*part).distinct()
-
-    key_window = Window.partitionBy(*key) if key else Window.partitionBy()
-    k_before = key_window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    k_after = key_window.orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
-    carried = summary
-    for i in range(len(prev)):
-        carried = carried.withColumn(f"_pcar{i}", F.last(f"_plast{i}", ignorenulls=True).over(k_before))
-    for i in range(len(next)):
-        carried = carried.withColumn(f"_ncar{i}", F.first(f"_nfirst{i}", ignorenulls=True).over(k_after))
-    for i in range(len(count)):
-        carried = carried.withColumn(f"_ccar{i}", F.coalesce(F.sum(f"_ctot{i}").over(k_before), F.lit(0)))
-    for i in range(len(mx)):
-        carried = carried.withColumn(f"_mcar{i}", F.max(f"_mtot{i}").over(k_before))
-    carried = carried.select(*part, *[c for c in carried.columns
-                                      if c.startswith(("_pcar", "_ncar", "_ccar", "_mcar"))])
+    by_key = (Window.partitionBy(*key) if key else Window.partitionBy()).orderBy("_bkt")
+    k_before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    k_after = by_key.rowsBetween(1, Window.unboundedFollowing)
+    carried = summary.select(
+        *part,
+        *[F.last(f"_plast{i}", ignorenulls=True).over(k_before).alias(f"_pcar{i}") for i in range(len(prev))],
+        *[F.first(f"_nfirst{i}", ignorenulls=True).over(k_after).alias(f"_ncar{i}") for i in range(len(next))],
+        *[F.coalesce(F.sum(f"_ctot{i}").over(k_before), F.lit(0)).alias(f"_ccar{i}") for i in range(len(count))],
+        *[F.max(f"_mtot{i}").over(k_before).alias(f"_mcar{i}") for i in range(len(mx))],
+    )
 
     out = inner.join(carried, part, "left")
-    outs = {}
-    for i, name in enumerate(prev):
-        outs[name] = F.coalesce(F.col(f"_pin{i}"), F.col(f"_pcar{i}"))
-    for i, name in enumerate(next):
-        outs[name] = F.coalesce(F.col(f"_nin{i}"), F.col(f"_ncar{i}"))
-    for i, name in enumerate(count):
-        outs[name] = (F.col(f"_cin{i}") + F.col(f"_ccar{i}")).cast("long")
-    for i, name in enumerate(mx):
-        outs[name] = F.greatest(F.col(f"_min{i}"), F.col(f"_mcar{i}"))
-    return out.select(*df.columns, *[e.alias(n) for n, e in outs.items()])
+    outs = [F.coalesce(F.col(f"_pin{i}"), F.col(f"_pcar{i}")).alias(n) for i, n in enumerate(prev)]
+    outs += [F.coalesce(F.col(f"_nin{i}"), F.col(f"_ncar{i}")).alias(n) for i, n in enumerate(next)]
+    outs += [(F.col(f"_cin{i}") + F.col(f"_ccar{i}")).cast("long").alias(n) for i, n in enumerate(count)]
+    outs += [F.greatest(F.col(f"_min{i}"), F.col(f"_mcar{i}")).alias(n) for i, n in enumerate(mx)]
+    return out.select(*df.columns, *outs)

@@ -113,21 +113,20 @@ def stage_sellers(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_products(raw: DataFrame, translation: DataFrame, translation_max_rows: int = 100_000) -> DataFrame:
+def stage_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
     """Typed products with the English category name and its fallbacks.
 
-    The translation table is a fixed code list; it is broadcast only after
-    its row count is checked against ``translation_max_rows``.
+    The translation table is a fixed code list. It is not hinted: the
+    planner broadcasts it when its measured size is under the session's
+    broadcast thresholds and falls back to a shuffle join otherwise.
     """
-    from marketlake.operators.joins import broadcast_if_small
-
     t = translation.select(
         strip("product_category_name").alias("_t_name"),
         F.col("product_category_name_english").alias("_t_english"),
         F.lit(True).alias("_t_hit"),
     )
     p = raw.withColumn("category_name_pt", blank_to_null("product_category_name"))
-    joined = p.join(broadcast_if_small(t, translation_max_rows), p["category_name_pt"] == t["_t_name"], "left")
+    joined = p.join(t, p["category_name_pt"] == t["_t_name"], "left")
     return joined.select(
         "product_id",
         "category_name_pt",

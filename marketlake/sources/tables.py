@@ -22,10 +22,13 @@ def source_path(root: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed source table with exactly its contract columns, as text."""
+    """One landed source table read with its declared all-text schema (never inferred).
+
+    Only the contract's columns are read, so Parquet prunes everything else;
+    a file whose header drifted is caught by the header check of the loads.
+    """
     src = SOURCES[name]
-    df = spark.read.parquet(source_path(root, name))
-    return df.select(*[F.col(c).cast("string").alias(c) for c in src.columns])
+    return spark.read.schema(src.schema).parquet(source_path(root, name))
 
 
 def with_lineage(df: DataFrame, batch_id: str, loaded_at: dt.datetime) -> DataFrame:
@@ -40,22 +43,38 @@ class RawTables:
     """The raw layer: one DataFrame per source, each with ``_batch_id`` and ``_loaded_at``.
 
     Built either straight from landed source files (one shared load time) or
-    from the batch tables written by the loader.
+    from the batch tables written by the loader. Tables are opened on first
+    use, so a job only touches the sources it reads.
     """
 
-    def __init__(self, tables: dict[str, DataFrame]):
-        self.tables = dict(tables)
+    def __init__(self, tables: dict[str, DataFrame] | None = None, loaders: dict | None = None):
+        self.tables = dict(tables or {})
+        self._loaders = dict(loaders or {})
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            self.tables[name] = self._loaders[name]()
         return self.tables[name]
 
+    def with_table(self, name: str, df: DataFrame) -> "RawTables":
+        """A copy with one table replaced."""
+        out = RawTables(self.tables, self._loaders)
+        out.tables[name] = df
+        return out
+
     @classmethod
     def from_source_dir(cls, spark: SparkSession, root: str, loaded_at: dt.datetime | None = None,
                         batch_id: str = "source") -> "RawTables":
         loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        return cls({name: with_lineage(read_source(spark, root, name), batch_id, loaded_at) for name in SOURCES})
+
+        def loader(name):
+            return lambda: with_lineage(read_source(spark, root, name), batch_id, loaded_at)
+        return cls(loaders={name: loader(name) for name in SOURCES})
 
     @classmethod
     def from_raw_store(cls, spark: SparkSession, raw_root: str) -> "RawTables":
         from marketlake.sources.loader import read_raw_table
-        return cls({name: read_raw_table(spark, raw_root, name) for name in SOURCES})
+
+        def loader(name):
+            return lambda: read_raw_table(spark, raw_root, name)
+        return cls(loaders={name: loader(name) for name in SOURCES})

@@ -1,0 +1,25 @@
+"""Every model with reference SQL equals that SQL's result, at sf0.01 and on the odd tables."""
+
+import pytest
+
+import compare
+from marketlake import jobs
+from marketlake.plans.reference_sql import SQL_BY_MODEL
+
+JOB = {name: getattr(jobs, name) for name in SQL_BY_MODEL}
+JOB["staged_order_items"] = jobs.staged_order_items_typed
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_root):
+    path = f"{data_root}/{request.param}"
+    return path, compare.duck(path)
+
+
+@pytest.mark.parametrize("name", sorted(SQL_BY_MODEL))
+def test_model_matches_reference_sql(spark, dataset, name):
+    path, con = dataset
+    spark_cols, spark_rows = compare.spark_rows(JOB[name](spark, path))
+    ref_cols, ref_rows = compare.duck_rows(con, SQL_BY_MODEL[name])
+    assert spark_cols == ref_cols
+    assert spark_rows == ref_rows, compare.diff(spark_rows, ref_rows)
