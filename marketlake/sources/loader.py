@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,15 +133,17 @@ def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
     for name in ORDER_SOURCES:
         path = f"{root}/{name}"
         rows = sliced[name].withColumn("_loaded_at", stamp).select(*SOURCES[name].columns, "_loaded_at", "_batch_id")
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch_id") \
             .parquet(path)
-        written = read_raw_table(spark, root, name).where(F.col("_batch_id").isin(batch_ids)) \
-            .groupBy(F.col("_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+        written = rows.groupBy(F.col("_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_loaded"))
         counts = window_df.join(written, "batch_id", "left").select(
             "batch_id", F.lit(name).alias("table_name"),
             F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
             F.lit(landed[name].sha256).cast("string").alias("source_sha256"), stamp.alias("loaded_at"))
-        counts = counts.persist()
+        counts = spark.createDataFrame(counts.collect(), AUDIT_SCHEMA)
+        rows.unpersist()
+        # Dynamic overwrite leaves a partition alone when it receives no rows: empty those explicitly.
         for (batch_id,) in counts.where(F.col("rows_loaded") == 0).select("batch_id").collect():
             empty = spark.createDataFrame([], raw_schema(name)).drop("_batch_id")
             empty.write.mode("overwrite").parquet(f"{path}/_batch_id={batch_id}")
@@ -149,8 +152,6 @@ def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
     for part in audit_parts[1:]:
         audit = audit.unionByName(part)
     audit.write.mode("append").parquet(f"{root}/_audit")
-    for part in audit_parts:
-        part.unpersist()
     return read_audit(spark, root).where(F.col("loaded_at") == stamp).where(F.col("batch_id").isin(batch_ids))
 
 
