@@ -403,3 +403,65 @@ def incremental_full_equivalence(spark: SparkSession, data_dir: str) -> DataFram
         load_batches(spark, landed, raw_root, [window])
         incremental = update_line_fact(spark, _raw_store(spark, raw_root), read_audit(spark, raw_root), fact_root)
     return fact_differences(incremental, full_line_fact(spark, _raw_store(spark, raw_root)))
+
+
+# -- scheduled runs ---------------------------------------------------------------
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, test and publish every model from the landed tables; one row per model."""
+    from marketlake.plans.runs import build_warehouse
+    from marketlake.session import new_work_dir
+    return build_warehouse(spark, warehouse(spark, data_dir), new_work_dir(spark, "warehouse"))
+
+
+def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly schedule for the last purchase month, on top of the earlier months' history.
+
+    Earlier months are backfilled first (with the line fact updated after the
+    backfill), then the month's run: header check and checksums, lookup
+    refresh, batch load, incremental line-fact update, full model build with
+    the test suite, and the quality report. Returns one row per step result:
+    ``step``, ``name``, ``value``, ``status``.
+    """
+    import datetime as dt
+
+    from marketlake.plans.incremental import update_line_fact
+    from marketlake.plans.runs import build_warehouse, month_bounds
+    from marketlake.session import new_work_dir
+    from marketlake.sources.loader import backfill_monthly, load_interval, read_audit, refresh_lookups
+
+    lo, hi = purchase_span(spark, data_dir)
+    start, end = month_bounds(hi.date())
+    work = new_work_dir(spark, "monthly")
+    raw_root, fact_root = f"{work}/raw", f"{work}/fact"
+    landed = landed_sources(spark, data_dir)
+    if lo < start:
+        refresh_lookups(spark, landed, raw_root)
+        backfill_monthly(spark, landed, raw_root, lo, start)
+        update_line_fact(spark, _raw_store(spark, raw_root), read_audit(spark, raw_root), fact_root)
+
+    refreshed = refresh_lookups(spark, landed, raw_root).select(
+        F.lit("lookup_refresh").alias("step"), F.col("table_name").alias("name"),
+        F.col("rows_loaded").alias("value"), F.lit("refreshed").alias("status"))
+    loaded = load_interval(spark, landed, raw_root, start, end).select(
+        F.lit("batch_load").alias("step"), F.col("table_name").alias("name"),
+        F.col("rows_loaded").alias("value"), F.col("batch_id").alias("status"))
+    fact = update_line_fact(spark, _raw_store(spark, raw_root), read_audit(spark, raw_root), fact_root)
+    fact_rows = fact.agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("line_fact").alias("step"), F.lit("order_line_fact").alias("name"), "value",
+        F.lit("updated").alias("status"))
+    w = Warehouse(spark, _raw_store(spark, raw_root))
+    built = build_warehouse(spark, w, f"{work}/warehouse").select(
+        F.lit("model_build").alias("step"), F.col("model").alias("name"), F.col("rows").alias("value"),
+        F.when(F.col("published"), "published").otherwise("blocked").alias("status"))
+    tests = suite.data_test_suite(spark, w).select(
+        F.lit("data_test").alias("step"),
+        F.concat_ws(":", "test", "model", "column_name").alias("name"),
+        F.col("failing_rows").alias("value"), "status")
+    report = quality.quality_report(quality.quality_summary(w.quality_issues, dt.datetime.now(dt.timezone.utc)),
+                                    w.order_line_fact).select(
+        F.lit("quality").alias("step"), F.col("rule").alias("name"), F.col("failing_rows").alias("value"),
+        F.lit("flagged").alias("status"))
+    out = refreshed.unionByName(loaded).unionByName(fact_rows).unionByName(built).unionByName(tests) \
+        .unionByName(report)
+    return spark.createDataFrame(out.collect(), out.schema)
