@@ -86,3 +86,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str):
+    """The Parquet table at ``path`` read with ``schema``, or an empty table when it does not exist yet."""
+    if table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder exists, checked while planning a read (no Spark job)."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.schema("_probe string").parquet(path)
+        return True
+    except AnalysisException:
+        return False

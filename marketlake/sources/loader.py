@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import SOURCE_TIME_FORMAT, blank_to_null
+from marketlake.session import read_parquet_or_empty
 from marketlake.sources.contracts import LOOKUP_SOURCES, ORDER_SOURCES, PURCHASE_TIME_COLUMN, SOURCES
 
 AUDIT_SCHEMA = "batch_id string, table_name string, rows_loaded bigint, source_sha256 string, loaded_at timestamp"
@@ -40,21 +41,12 @@ def raw_schema(name: str) -> str:
 
 
 def read_raw_table(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
-    """A raw table with an explicit schema, so ``_batch_id`` stays text."""
-    return spark.read.schema(raw_schema(name)).parquet(f"{raw_root.rstrip('/')}/{name}")
+    """A raw table with an explicit schema, so ``_batch_id`` stays text; empty before its first load."""
+    return read_parquet_or_empty(spark, f"{raw_root.rstrip('/')}/{name}", raw_schema(name))
 
 
 def read_audit(spark: SparkSession, raw_root: str) -> DataFrame:
-    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{raw_root.rstrip('/')}/_audit")
-
-
-def init_raw_store(spark: SparkSession, raw_root: str) -> None:
-    """Create empty raw tables and audit table (idempotent) so that reads work before any load."""
-    root = raw_root.rstrip("/")
-    for name in SOURCES:
-        empty = spark.createDataFrame([], raw_schema(name)).drop("_batch_id")
-        empty.write.mode("ignore").parquet(f"{root}/{name}/_batch_id=__empty__")
-    spark.createDataFrame([], AUDIT_SCHEMA).write.mode("ignore").parquet(f"{root}/_audit")
+    return read_parquet_or_empty(spark, f"{raw_root.rstrip('/')}/_audit", AUDIT_SCHEMA)
 
 
 def month_windows(start: dt.datetime, end: dt.datetime) -> list[tuple[str, dt.datetime, dt.datetime]]:
@@ -122,7 +114,6 @@ def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
     Returns the appended audit rows.
     """
     root = raw_root.rstrip("/")
-    init_raw_store(spark, root)
     validate_purchase_times(landed["market_orders"].df)
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     stamp = F.lit(loaded_at).cast("timestamp")
@@ -177,7 +168,6 @@ def refresh_lookups(spark: SparkSession, landed: dict[str, Landed], raw_root: st
     (``table_name``, ``batch_id``, ``rows_loaded``, ``source_sha256``).
     """
     root = raw_root.rstrip("/")
-    init_raw_store(spark, root)
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     stamp = F.lit(loaded_at).cast("timestamp")
     latest = {r["table_name"]: r["sha"] for r in read_audit(spark, root)
