@@ -186,7 +186,7 @@ class Catalog:
         path = f"{self.root}/{model}/version={version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
         writer.parquet(path)
         entry = self.spark.createDataFrame([(model, version, path)], "model string, version string, path string") \
             .withColumn("published_at", F.current_timestamp())

@@ -83,24 +83,27 @@ def tag_orders(orders: DataFrame, windows: list[tuple[str, dt.datetime, dt.datet
     return orders.withColumn("_batch_id", batch).where(F.col("_batch_id").isNotNull())
 
 
-def slice_batches(sources: dict[str, DataFrame], windows) -> dict[str, DataFrame]:
+def slice_batches(sources: dict[str, DataFrame], windows) -> tuple[dict[str, DataFrame], list[DataFrame]]:
     """Rows of every order source belonging to the windows, tagged with ``_batch_id``.
 
     Children follow their orders by exact ``order_id`` text and customer rows
     by ``customer_id``; orphans never load. The order-side key lists are
-    distinct (key, batch) pairs, so a child joins each batch at most once.
+    distinct (key, batch) pairs, so a child joins each batch at most once;
+    they are persisted because every child table reads them. Returns the
+    sliced tables and the persisted key lists (to unpersist after the load).
     """
     orders = tag_orders(sources["market_orders"], windows)
     out = {"market_orders": orders}
-    order_keys = orders.select("order_id", "_batch_id").distinct()
-    customer_keys = orders.select("customer_id", "_batch_id").distinct()
+    order_keys = orders.select("order_id", "_batch_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    customer_keys = orders.select("customer_id", "_batch_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     for name in ORDER_SOURCES:
         src = SOURCES[name]
         if src.kind == "order_child":
             out[name] = sources[name].join(order_keys, "order_id", "inner")
         elif src.kind == "order_customer":
             out[name] = sources[name].join(customer_keys, "customer_id", "inner")
-    return {name: out[name].select(*SOURCES[name].columns, "_batch_id") for name in ORDER_SOURCES}
+    sliced = {name: out[name].select(*SOURCES[name].columns, "_batch_id") for name in ORDER_SOURCES}
+    return sliced, [order_keys, customer_keys]
 
 
 def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
@@ -108,8 +111,10 @@ def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
                  loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load the windows' batches of all order sources, replacing earlier loads of those batches.
 
-    One partitioned write per table (dynamic partition overwrite); a window
-    without rows gets its partition explicitly emptied. Audit rows, one per
+    One partitioned write per table (dynamic partition overwrite, rebalanced
+    by batch so each batch lands in few files while a large batch is still
+    split across tasks); a window without rows gets its partition explicitly
+    emptied. Audit rows, one per
     window and table with 0 for empty windows, are appended after the data.
     Returns the appended audit rows.
     """
@@ -117,7 +122,7 @@ def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
     validate_purchase_times(landed["market_orders"].df)
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     stamp = F.lit(loaded_at).cast("timestamp")
-    sliced = slice_batches({n: landed[n].df for n in ORDER_SOURCES}, windows)
+    sliced, cached = slice_batches({n: landed[n].df for n in ORDER_SOURCES}, windows)
     batch_ids = [w[0] for w in windows]
     window_df = spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
     audit_parts = []
@@ -125,8 +130,8 @@ def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
         path = f"{root}/{name}"
         rows = sliced[name].withColumn("_loaded_at", stamp).select(*SOURCES[name].columns, "_loaded_at", "_batch_id")
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch_id") \
-            .parquet(path)
+        rows.hint("rebalance", "_batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("_batch_id").parquet(path)
         written = rows.groupBy(F.col("_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_loaded"))
         counts = window_df.join(written, "batch_id", "left").select(
             "batch_id", F.lit(name).alias("table_name"),
@@ -139,6 +144,8 @@ def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
             empty = spark.createDataFrame([], raw_schema(name)).drop("_batch_id")
             empty.write.mode("overwrite").parquet(f"{path}/_batch_id={batch_id}")
         audit_parts.append(counts)
+    for df in cached:
+        df.unpersist()
     audit = audit_parts[0]
     for part in audit_parts[1:]:
         audit = audit.unionByName(part)
