@@ -125,30 +125,29 @@ def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
     sliced, cached = slice_batches({n: landed[n].df for n in ORDER_SOURCES}, windows)
     batch_ids = [w[0] for w in windows]
     window_df = spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
-    audit_parts = []
+    audit_parts, persisted = [], []
     for name in ORDER_SOURCES:
         path = f"{root}/{name}"
         rows = sliced[name].withColumn("_loaded_at", stamp).select(*SOURCES[name].columns, "_loaded_at", "_batch_id")
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(rows)
         rows.hint("rebalance", "_batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("_batch_id").parquet(path)
         written = rows.groupBy(F.col("_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_loaded"))
-        counts = window_df.join(written, "batch_id", "left").select(
+        audit_parts.append(window_df.join(written, "batch_id", "left").select(
             "batch_id", F.lit(name).alias("table_name"),
             F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-            F.lit(landed[name].sha256).cast("string").alias("source_sha256"), stamp.alias("loaded_at"))
-        counts = spark.createDataFrame(counts.collect(), AUDIT_SCHEMA)
-        rows.unpersist()
-        # Dynamic overwrite leaves a partition alone when it receives no rows: empty those explicitly.
-        for (batch_id,) in counts.where(F.col("rows_loaded") == 0).select("batch_id").collect():
-            empty = spark.createDataFrame([], raw_schema(name)).drop("_batch_id")
-            empty.write.mode("overwrite").parquet(f"{path}/_batch_id={batch_id}")
-        audit_parts.append(counts)
-    for df in cached:
-        df.unpersist()
+            F.lit(landed[name].sha256).cast("string").alias("source_sha256"), stamp.alias("loaded_at")))
     audit = audit_parts[0]
     for part in audit_parts[1:]:
         audit = audit.unionByName(part)
+    audit = spark.createDataFrame(audit.collect(), AUDIT_SCHEMA)
+    for df in persisted + cached:
+        df.unpersist()
+    # Dynamic overwrite leaves a partition alone when it receives no rows: empty those explicitly.
+    for row in audit.where(F.col("rows_loaded") == 0).collect():
+        empty = spark.createDataFrame([], raw_schema(row["table_name"])).drop("_batch_id")
+        empty.write.mode("overwrite").parquet(f"{root}/{row['table_name']}/_batch_id={row['batch_id']}")
     audit.write.mode("append").parquet(f"{root}/_audit")
     return read_audit(spark, root).where(F.col("loaded_at") == stamp).where(F.col("batch_id").isin(batch_ids))
 
