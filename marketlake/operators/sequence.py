@@ -12,8 +12,10 @@ levels:
    key has few rows here;
 3. the carried-in summary is joined back on ``(key, bucket)``.
 
-Steps 1 and 2 share one shuffle on ``(key, bucket)``: the summary aggregates
-the already partitioned rows, and the join back reuses that exchange.
+Steps 1 and 2 share one shuffle on ``(key, bucket)``: the rows after step 1
+are checkpointed once, and both the summary and the join back read that copy
+(no recomputation of the upstream plan, whose branches Spark could not
+otherwise share).
 Results equal the single-window scan (tests compare both); only the
 partitioning differs. ``bucket`` must be non-decreasing along ``order``.
 """
@@ -23,10 +25,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import materialize
+
 
 def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
          prev: dict[str, Column] | None = None, next: dict[str, Column] | None = None,
-         count: dict[str, Column] | None = None, max_before: dict[str, Column] | None = None) -> DataFrame:
+         count: dict[str, Column] | None = None, max_before: dict[str, Column] | None = None,
+         checkpoint: bool = True) -> DataFrame:
     """Add the columns of ``prev``, ``next``, ``count`` and ``max_before`` to ``df``.
 
     prev: ``{out: value}`` – the last non-NULL ``value`` of an earlier row of the key;
@@ -59,6 +64,8 @@ def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
     inner_cols.update({f"_cin{i}": F.sum(f"_cf{i}").over(w_upto) for i in range(len(count))})
     inner_cols.update({f"_min{i}": F.max(f"_mv{i}").over(w_before) for i in range(len(mx))})
     inner = staged.withColumns(inner_cols)
+    if checkpoint:
+        inner = materialize(inner)
 
     aggs = [F.max_by(f"_pv{i}", F.when(F.col(f"_pv{i}").isNotNull(), F.col("_ord"))).alias(f"_plast{i}")
             for i in range(len(prev))]

@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Remove checkpoint files once their DataFrame is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -88,6 +90,19 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several branches of a plan: Spark
+    cannot reuse a shuffle whose branches prune columns differently, so
+    without this each branch would recompute the whole upstream. The
+    checkpoint is reliable (shared storage), so a lost executor does not
+    lose it, and it cuts the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str):
     """The Parquet table at ``path`` read with ``schema``, or an empty table when it does not exist yet."""
     if table_exists(spark, path):
