@@ -232,7 +232,9 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlake.streaming.runner import progress_rows, run_order_streams
     run = StreamRun(spark, data_dir)
     again = run_order_streams(spark, message_stream(spark, data_dir), run.store, run.checkpoints)
-    return progress_rows(spark, "run-1", run.reports).unionByName(progress_rows(spark, "run-2", again))
+    first = progress_rows(spark, "run-1", run.reports)
+    last = {r["query"]: r["last_watermark"] for r in first.collect()}
+    return first.unionByName(progress_rows(spark, "run-2", again, last))
 
 
 def event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
