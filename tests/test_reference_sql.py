@@ -23,3 +23,15 @@ def test_model_matches_reference_sql(spark, dataset, name):
     ref_cols, ref_rows = compare.duck_rows(con, SQL_BY_MODEL[name])
     assert spark_cols == ref_cols
     assert spark_rows == ref_rows, compare.diff(spark_rows, ref_rows)
+
+
+def test_line_fact_matches_reference_sql(spark, dataset):
+    from marketlake.plans.reference_sql import reference_sql
+    path, con = dataset
+    fact = jobs.order_line_fact(spark, path)
+    assert fact.columns[-1] == "_loaded_at"
+    spark_cols, spark_rows = compare.spark_rows(fact.drop("_loaded_at"))
+    ref_cols, ref_rows = compare.duck_rows(con, reference_sql("order_line_fact"))
+    assert spark_cols == ref_cols
+    assert spark_rows == ref_rows, compare.diff(spark_rows, ref_rows)
+    assert fact.select("_loaded_at").distinct().count() == 1
