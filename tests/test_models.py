@@ -109,3 +109,13 @@ def test_point_in_time_version_and_checks(spark):
     nulls = {(r["model"], r["column_name"]): r["failing_rows"] for r in quality.not_null_violations(w).collect()}
     assert nulls[("order_line_fact", "customer_sk")] == 1
     assert quality.customer_version_overlaps(w.customer_history_dim).count() == 0
+
+
+def test_calendar_rows(spark):
+    from marketlake.plans.dimensions import calendar_between
+    rows = {r["date_key"]: r for r in calendar_between(spark, "2021-01-01", "2021-01-04").collect()}
+    assert sorted(rows) == [20210101, 20210102, 20210103, 20210104]
+    fri, sat, sun, mon = (rows[k] for k in sorted(rows))
+    assert (fri["iso_day_of_week"], sat["iso_day_of_week"], sun["iso_day_of_week"], mon["iso_day_of_week"]) == (5, 6, 7, 1)
+    assert (fri["is_weekend"], sat["is_weekend"], sun["is_weekend"], mon["is_weekend"]) == (False, True, True, False)
+    assert fri["month_name"] == "Jan" and fri["quarter"] == 1 and str(fri["month_start"]) == "2021-01-01"
