@@ -46,7 +46,6 @@ seller_dim = _model("seller_dim")
 customer_history_dim = _model("customer_history_dim")
 customer_version_at_purchase = _model("customer_version_at_purchase")
 order_fact = _model("order_fact")
-category_monthly = _model("category_monthly")
 category_share_monthly = _model("category_share_monthly")
 category_price_bands = _model("category_price_bands")
 seller_performance = _model("seller_performance")
@@ -62,12 +61,38 @@ def staged_order_items_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).staged_order_items.drop("_batch_id", "_loaded_at")
 
 
+def write_table(spark: SparkSession, df: DataFrame, name: str, partition: tuple | None = None) -> DataFrame:
+    """Write ``df`` whole (overwrite) as table ``name`` under the scratch folder and return the written table.
+
+    ``partition`` is an optional ``(column, expression)`` laid out as
+    partition folders; it is dropped again from the returned table.
+    """
+    from marketlake.session import new_work_dir
+    path = f"{new_work_dir(spark, 'tables')}/{name}"
+    if partition:
+        col, expr = partition
+        df.withColumn(col, expr).hint("rebalance", col).write.mode("overwrite").partitionBy(col).parquet(path)
+        return spark.read.parquet(path).select(*df.columns)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def order_line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order-line fact built straight from the source tables (one load time)."""
-    return warehouse(spark, data_dir).order_line_fact
+    """The order-line fact built from the source tables (one load time), written partitioned by purchase month."""
+    fact = warehouse(spark, data_dir).order_line_fact
+    return write_table(spark, fact, "order_line_fact",
+                       ("purchase_month", F.trunc(F.col("purchased_at").cast("date"), "month")))
+
+
+def category_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly category performance, written as a mart table rebuilt whole."""
+    return write_table(spark, warehouse(spark, data_dir).category_monthly, "category_monthly")
+
 
+def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per broken data-quality rule, written as a quality table rebuilt whole."""
+    return write_table(spark, warehouse(spark, data_dir).quality_issues, "quality_issues")
 
-quality_issues = _model("quality_issues")
 quality_summary = _model("quality_summary")
 quality_report = _model("quality_report")
 

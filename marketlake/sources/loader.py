@@ -25,7 +25,6 @@ from marketlake.session import read_parquet_or_empty
 from marketlake.sources.contracts import LOOKUP_SOURCES, ORDER_SOURCES, PURCHASE_TIME_COLUMN, SOURCES
 
 AUDIT_SCHEMA = "batch_id string, table_name string, rows_loaded bigint, source_sha256 string, loaded_at timestamp"
-EMPTY_WATERMARK = dt.datetime(1900, 1, 1)
 
 
 @dataclass

@@ -66,3 +66,13 @@ def test_downstream_blocking():
     blocked = suite.downstream_of({"customer_history_dim"})
     assert {"order_line_fact", "category_monthly", "category_share_monthly", "seller_performance"} <= blocked
     assert "order_fact" not in blocked
+
+
+def test_rows_since_watermark(spark):
+    from marketlake.operators.upsert import rows_since_watermark
+    t = [(dt.datetime(2021, 1, 1),), (dt.datetime(2021, 1, 5),)]
+    target = spark.createDataFrame(t, "ts timestamp")
+    source = spark.createDataFrame([(dt.datetime(2021, 1, 5),), (dt.datetime(2021, 1, 6),)], "ts timestamp")
+    assert [r[0] for r in rows_since_watermark(source, target, "ts").collect()] == [dt.datetime(2021, 1, 6)]
+    empty = spark.createDataFrame([], "ts timestamp")
+    assert rows_since_watermark(source, empty, "ts").count() == 2
