@@ -163,3 +163,25 @@ def test_append_new_events_completes_the_store(spark, runs):
     cols = ["event_id", "order_id", "event_type", "event_time", "item_count", "items_value", "freight_value"]
     together = stored.select(*cols).unionByName(appended.select(*cols))
     assert sorted(map(tuple, together.collect())) == content(one.events().select(*cols))
+
+
+def test_json_export_caps_files_and_omits_absent_amounts(spark, scratch):
+    from marketlake.streaming.events import milestone_events, publish_events, read_published
+    import tiny
+    w = tiny.warehouse(spark, market_orders=[
+        tiny.order("a", "2021-01-01 10:00:00", approved="2021-01-01 11:00:00", delivered="2021-01-05 10:00:00"),
+        tiny.order("b", "2021-01-02 10:00:00")], order_items=[tiny.item("a", 1, "10.5")])
+    events = milestone_events(w.staged_orders, w.order_item_totals)
+    path = os.path.join(scratch, "json")
+    publish_events(events, path, records_per_file=2)
+    files = glob.glob(f"{path}/part-*")
+    assert all(sum(1 for _ in open(f)) <= 2 for f in files)
+    back = {r["event_id"]: r for r in read_published(spark, path).collect()}
+    assert len(back) == 4
+    kinds = {r["event_type"]: r["has_amounts"] for r in back.values()}
+    assert kinds == {"order_purchased": True, "order_approved": False, "order_delivered": False}
+    lines = [json.loads(line) for f in files for line in open(f)]
+    approved = [x for x in lines if x["event_type"] == "order_approved"][0]
+    assert "items_value" not in approved and approved["event_time"] == "2021-01-01T11:00:00"
+    purchase_b = [x for x in lines if x["order_id"] == "b"][0]
+    assert purchase_b["item_count"] == 0 and float(purchase_b["items_value"]) == 0.0
