@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import COUNT_DECIMAL, MONEY, WIDE_MONEY, decimal_ratio, ratio
+from marketlake.operators.rank import global_ntile, magnitude_bucket_desc
 
 NON_REVENUE_STATUSES = ("canceled", "unavailable")
 # Price bands: (label, exclusive upper bound); prices at or above the last bound, or NULL, fall in the top band.
@@ -143,8 +144,8 @@ def category_price_bands(lines: DataFrame, products: DataFrame, orders: DataFram
 def seller_performance(lines: DataFrame, sellers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Per seller: volume, GMV, categories, delivery speed, lateness, reviews, cancellations, GMV quartile.
 
-    The quartile is a global ``ntile`` over one row per seller, so its single
-    sorted partition grows with the number of sellers, not with lines.
+    The quartile is an exact global ``ntile`` computed from a distributed rank
+    over GMV magnitude bands, so no step sorts all sellers in one task.
     """
     ls = lines.select("order_id", "seller_key", "product_key", "order_status", "item_price").join(
         sellers.select("seller_key", "seller_id", F.col("state").alias("seller_state")), "seller_key", "inner")
@@ -173,7 +174,8 @@ def seller_performance(lines: DataFrame, sellers: DataFrame, products: DataFrame
     )
     day_micros = F.col("dmicro_n").cast("decimal(20,0)") * F.lit(86_400_000_000).cast("decimal(20,0)")
     joined = order_metrics.join(line_metrics, "seller_id", "inner")
-    quartile = F.ntile(4).over(Window.orderBy(F.col("gmv").desc_nulls_last(), F.col("seller_id").asc()))
+    order = [F.col("gmv").isNull(), -F.col("gmv"), F.col("seller_id")]
+    joined = global_ntile(joined, 4, order, magnitude_bucket_desc(F.col("gmv")), "gmv_quartile")
     return joined.select(
         "seller_id", "seller_state", "orders", "units_sold", "gmv", "categories_sold",
         F.when(F.col("dmicro_n") > 0, F.round(F.col("dmicro_sum").cast("decimal(38,0)") / day_micros, 2))
@@ -181,7 +183,7 @@ def seller_performance(lines: DataFrame, sellers: DataFrame, products: DataFrame
         _rate("late_n", "late_den").alias("late_delivery_rate"),
         _mean("score_sum", "score_n", 2, "decimal(3,2)").alias("avg_review_score"),
         _rate("cancel_n", "orders").alias("cancel_rate"),
-        quartile.alias("gmv_quartile"),
+        "gmv_quartile",
     )
 
 

@@ -140,3 +140,18 @@ def test_range_overlaps_against_self_join(spark):
         "a.k", F.col("a.id"), F.col("b.id"), F.col("a.s"), F.col("b.s"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert len(got.collect()) > 0
+
+
+def test_global_ntile_matches_window_ntile(spark):
+    from decimal import Decimal
+
+    from marketlake.operators.rank import global_ntile, magnitude_bucket_desc
+    rnd = random.Random(5)
+    for n_rows in [1, 3, 4, 5, 7, 50, 203]:
+        rows = [(f"s{i:04d}", rnd.choice([None, Decimal("0.00"), Decimal("10.00"), Decimal(rnd.randrange(1, 10**6)) / 100]))
+                for i in range(n_rows)]
+        df = spark.createDataFrame(rows, "seller_id string, gmv decimal(22,2)")
+        got = global_ntile(df, 4, [F.col("gmv").isNull(), -F.col("gmv"), F.col("seller_id")],
+                           magnitude_bucket_desc(F.col("gmv")), "q")
+        expected = df.withColumn("q", F.ntile(4).over(Window.orderBy(F.col("gmv").desc_nulls_last(), "seller_id")))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
