@@ -5,13 +5,11 @@ from marketlake.functions.columns import (
     blank_to_null,
     date_key,
     decimal_ratio,
-    exact_mean,
     month_start,
     normalize_city,
     normalize_state,
     pad_zip,
     ratio,
-    share_of,
     surrogate_key,
     to_decimal,
     to_int,
@@ -20,7 +18,7 @@ from marketlake.functions.columns import (
 )
 
 __all__ = [
-    "address_hash", "blank_to_null", "date_key", "decimal_ratio", "exact_mean", "month_start",
-    "normalize_city", "normalize_state", "pad_zip", "ratio", "share_of", "surrogate_key",
+    "address_hash", "blank_to_null", "date_key", "decimal_ratio", "month_start",
+    "normalize_city", "normalize_state", "pad_zip", "ratio", "surrogate_key",
     "to_decimal", "to_int", "to_money", "to_timestamp",
 ]

@@ -18,9 +18,7 @@ KEY_SEPARATOR = "|"
 
 MONEY = "decimal(12,2)"
 WIDE_MONEY = "decimal(22,2)"
-# Wide exact decimal used before averaging or dividing so that a rate or
-# mean is rounded once, from the exact value.
-EXACT = "decimal(38,18)"
+# Counts are cast to this before dividing, so a rate is rounded once from the exact quotient.
 COUNT_DECIMAL = "decimal(20,0)"
 
 
@@ -112,23 +110,3 @@ def decimal_ratio(num, den, scale: int) -> Column:
     n = _col(num)
     d = _col(den)
     return F.when(d != 0, F.round(n.cast(WIDE_MONEY) / d.cast(WIDE_MONEY), scale))
-
-
-def exact_mean(c, scale: int, out_type: str) -> Column:
-    """Mean of the non-NULL values, rounded half up once; NULL when there are none.
-
-    An aggregate expression. Sums in exact decimal and divides once, where
-    ``avg`` on decimals would round to six places first.
-    """
-    v = _col(c)
-    total = F.sum(v.cast(MONEY))
-    n = F.count(v).cast(COUNT_DECIMAL)
-    return F.when(n > 0, F.round(total / n, scale)).cast(out_type)
-
-
-def share_of(flag, scale: int = 4, out_type: str = "decimal(5,4)") -> Column:
-    """Aggregate: rows where ``flag`` is true over rows where it is not NULL."""
-    f = _col(flag)
-    num = F.count_if(f).cast(COUNT_DECIMAL)
-    den = F.count(f).cast(COUNT_DECIMAL)
-    return F.when(den > 0, F.round(num / den, scale)).cast(out_type)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import COUNT_DECIMAL, MONEY, WIDE_MONEY, decimal_ratio, ratio
+from marketlake.functions.columns import COUNT_DECIMAL, MONEY, WIDE_MONEY, decimal_ratio, month_start, ratio
 from marketlake.operators.rank import global_ntile, magnitude_bucket_desc
 
 NON_REVENUE_STATUSES = ("canceled", "unavailable")
@@ -240,7 +240,7 @@ def approx_monthly_buyers(orders: DataFrame, customers: DataFrame, relative_sd:
     """
     o = orders.select("customer_id", "purchased_at").join(
         customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
-    return o.groupBy(F.trunc(F.col("purchased_at").cast("date"), "month").alias("month_start")).agg(
+    return o.groupBy(month_start("purchased_at").alias("month_start")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customer_unique_id", rsd=relative_sd).cast("double").alias("buyers"),
     )
@@ -254,7 +254,7 @@ def delivery_days_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFr
     """
     o = orders.where(F.col("delivery_days").isNotNull())
     q = F.percentile_approx("delivery_days", [0.5, 0.9], accuracy)
-    return o.groupBy(F.trunc(F.col("purchased_at").cast("date"), "month").alias("month_start")).agg(
+    return o.groupBy(month_start("purchased_at").alias("month_start")).agg(
         F.count(F.lit(1)).alias("delivered_orders"), q.alias("_q"),
     ).select("month_start", "delivered_orders",
              F.col("_q")[0].alias("p50_delivery_days"), F.col("_q")[1].alias("p90_delivery_days"))

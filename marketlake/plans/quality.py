@@ -22,17 +22,6 @@ ORDER_STATUSES = ["delivered", "shipped", "canceled", "unavailable", "invoiced",
 REVIEW_SCORES = [1, 2, 3, 4, 5]
 PRICE_BAND_LABELS = [label for label, _ in PRICE_BANDS] + [TOP_PRICE_BAND]
 
-# The eight record-level rules: entity, rule name.
-ORDER_RULES = [
-    "delivered_before_purchase",
-    "delivered_status_without_delivery_date",
-    "carrier_pickup_before_approval",
-    "order_without_items",
-    "payment_differs_from_items_plus_freight",
-]
-PRODUCT_RULES = ["product_missing_category", "category_missing_translation"]
-SELLER_RULES = ["seller_zip_not_in_geolocation"]
-
 
 def _flags(entity: str, id_col: str, rules: dict) -> callable:
     def apply(df: DataFrame) -> DataFrame:

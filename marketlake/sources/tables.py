@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from marketlake.sources.contracts import SOURCES
 
-LINEAGE_COLUMNS = ("_batch_id", "_loaded_at")
-
-
 def source_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
