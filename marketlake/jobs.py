@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from marketlake.plans import quality, suite
 from marketlake.plans.warehouse import Warehouse
-from marketlake.session import apply_settings
+from marketlake.session import apply_settings, new_work_dir
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The model graph over the landed tables in ``data_dir`` (session set to UTC and ANSI casts)."""
     apply_settings(spark)
     return Warehouse.from_source_dir(spark, data_dir)
 
@@ -67,7 +68,6 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, partition: tuple
     ``partition`` is an optional ``(column, expression)`` laid out as
     partition folders; it is dropped again from the returned table.
     """
-    from marketlake.session import new_work_dir
     path = f"{new_work_dir(spark, 'tables')}/{name}"
     if partition:
         col, expr = partition
@@ -93,63 +93,74 @@ def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per broken data-quality rule, written as a quality table rebuilt whole."""
     return write_table(spark, warehouse(spark, data_dir).quality_issues, "quality_issues")
 
+
 quality_summary = _model("quality_summary")
 quality_report = _model("quality_report")
 
 
 def _checked(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse whose shared models are written once under the scratch folder."""
-    from marketlake.session import new_work_dir
     w = warehouse(spark, data_dir)
     w.materialize_all(new_work_dir(spark, "models"))
     return w
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values occurring more than once in the declared unique columns."""
     return quality.unique_key_violations(warehouse(spark, data_dir))
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the declared not-null columns that have any."""
     return quality.not_null_violations(warehouse(spark, data_dir))
 
 
 def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the accepted lists for status, review score and price band."""
     return quality.accepted_value_violations(warehouse(spark, data_dir))
 
 
 def orphan_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign keys without a parent row."""
     return quality.orphan_key_violations(warehouse(spark, data_dir))
 
 
 def expression_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking the row-level business assertions."""
     return quality.expression_violations(warehouse(spark, data_dir))
 
 
 def customer_version_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of one person's customer versions with overlapping validity."""
     return quality.customer_version_overlaps(warehouse(spark, data_dir).customer_history_dim)
 
 
 def current_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons without exactly one current customer version."""
     w = warehouse(spark, data_dir)
     return quality.current_version_counts(w.address_observations, w.customer_history_dim)
 
 
 def point_in_time_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose attached customer version has another address than the order."""
     w = warehouse(spark, data_dir)
     return quality.point_in_time_mismatches(w.order_line_fact, w.staged_orders, w.staged_customers,
                                             w.customer_history_dim)
 
 
 def fact_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and price total of the line fact against the raw lines."""
     w = warehouse(spark, data_dir)
     return quality.fact_raw_reconciliation(w.raw["order_items"], w.order_line_fact)
 
 
 def share_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose category GMV shares do not add up to one."""
     return quality.share_sum_check(warehouse(spark, data_dir).category_share_monthly)
 
 
 def payment_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders with items whose payments differ; warns above 1%."""
     return quality.payment_mismatch_rate(warehouse(spark, data_dir).order_fact)
 
 
@@ -164,7 +175,6 @@ def mart_contract_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     Each model is written as a candidate, checked, and published to a catalog
     under the scratch folder only when it passes; the violations are returned.
     """
-    from marketlake.session import new_work_dir
     w = warehouse(spark, data_dir)
     catalog = suite.Catalog(spark, new_work_dir(spark, "published"))
     dim = catalog.publish_checked(w.customer_history_dim, "customer_history_dim")
@@ -176,6 +186,7 @@ def mart_contract_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- order message stream -------------------------------------------------------
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed order messages: offset, arrival time and message text."""
     apply_settings(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/order_messages.parquet").select(
         F.col("msg_offset").cast("long"), F.col("arrival_ts").cast("timestamp"), F.col("value").cast("string"))
@@ -191,7 +202,6 @@ class StreamRun:
     """One drained run of the order streams over the landed messages, stored under the scratch folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, with_kept: bool = False):
-        from marketlake.session import new_work_dir
         from marketlake.streaming.runner import run_order_streams
         from marketlake.streaming.store import StreamStore
         apply_settings(spark)
@@ -203,16 +213,19 @@ class StreamRun:
 
 
 def message_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's typed fields and its quarantine reason, if any."""
     from marketlake.streaming.messages import classify_messages
     return classify_messages(messages(spark, data_dir))
 
 
 def daily_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily totals of distinct valid purchases, late ones included."""
     from marketlake.streaming.messages import daily_purchase_totals as totals, parse_messages
     return totals(parse_messages(messages(spark, data_dir)))
 
 
 def milestone_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Milestone events derived from the order tables."""
     from marketlake.streaming.events import milestone_events as events
     w = warehouse(spark, data_dir)
     return events(w.staged_orders, w.order_item_totals)
@@ -220,7 +233,6 @@ def milestone_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_json_export(spark: SparkSession, data_dir: str, records_per_file: int = 5000) -> DataFrame:
     """Publish milestone events as JSON-lines files under the scratch folder and read them back."""
-    from marketlake.session import new_work_dir
     from marketlake.streaming.events import publish_events, read_published
     path = new_work_dir(spark, "events-json")
     publish_events(milestone_events(spark, data_dir), path, records_per_file)
@@ -228,27 +240,33 @@ def event_json_export(spark: SparkSession, data_dir: str, records_per_file: int
 
 
 def order_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events stored by the order stream, each valid event id once."""
     return StreamRun(spark, data_dir).store.events()
 
 
 def quarantine_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages stored by the order stream, each distinct text once."""
     return StreamRun(spark, data_dir).store.quarantine()
 
 
 def order_stage_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stage and milestone times per order after the stream run."""
     return StreamRun(spark, data_dir).store.state()
 
 
 def stream_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One log row per stream query and micro-batch."""
     return StreamRun(spark, data_dir).store.batch_log()
 
 
 def daily_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final daily purchase windows stored by the watermarked daily query."""
     return StreamRun(spark, data_dir).store.daily().select(
         "purchase_date", "orders", "items_value", "freight_value", "batch_id")
 
 
 def purchase_dedup_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases kept by watermark deduplication (late ones dropped)."""
     return StreamRun(spark, data_dir, with_kept=True).store.kept_purchases().drop("batch_id")
 
 
@@ -263,6 +281,7 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events and quarantine checked against the messages."""
     from marketlake.streaming.checks import event_reconciliation as check
     from marketlake.streaming.messages import parse_messages
     run = StreamRun(spark, data_dir)
@@ -270,12 +289,14 @@ def event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose tracked stage differs from their stored history."""
     from marketlake.streaming.checks import order_state_reconciliation as check
     run = StreamRun(spark, data_dir)
     return check(run.store.state(), run.store.events())
 
 
 def daily_window_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily windows against on-time and all-purchase bounds."""
     from marketlake.streaming.checks import daily_window_reconciliation as check
     from marketlake.streaming.messages import parse_messages
     run = StreamRun(spark, data_dir)
@@ -283,6 +304,7 @@ def daily_window_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_batch_event_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream events that disagree with milestone events from the order tables."""
     from marketlake.streaming.checks import stream_batch_event_agreement as check
     run = StreamRun(spark, data_dir)
     return check(run.store.events(), milestone_events(spark, data_dir))
@@ -337,7 +359,6 @@ def _first_month(spark: SparkSession, data_dir: str):
 
 def month_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first purchase month as one raw batch under the scratch folder; return its audit rows."""
-    from marketlake.session import new_work_dir
     from marketlake.sources.loader import load_interval
     start, end = _first_month(spark, data_dir)
     landed = landed_sources(spark, data_dir)
@@ -347,7 +368,6 @@ def month_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the whole purchase span as calendar-month batches; return one row per window and table."""
     import datetime as dt
-    from marketlake.session import new_work_dir
     from marketlake.sources.loader import backfill_monthly
     lo, hi = purchase_span(spark, data_dir)
     audit = backfill_monthly(spark, landed_sources(spark, data_dir), new_work_dir(spark, "raw"), lo,
@@ -357,7 +377,6 @@ def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the four lookup tables into an empty raw store; return the tables refreshed."""
-    from marketlake.session import new_work_dir
     from marketlake.sources.contracts import LOOKUP_SOURCES
     from marketlake.sources.loader import refresh_lookups
     return refresh_lookups(spark, landed_sources(spark, data_dir, LOOKUP_SOURCES), new_work_dir(spark, "raw"))
@@ -365,7 +384,6 @@ def lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_reload_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first purchase month twice; raw rows after the second load equal those after the first."""
-    from marketlake.session import new_work_dir
     from marketlake.sources.contracts import ORDER_SOURCES
     from marketlake.sources.loader import load_interval, read_audit, read_raw_table
     start, end = _first_month(spark, data_dir)
@@ -398,7 +416,6 @@ def order_line_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     """
     import datetime as dt
     from marketlake.plans.incremental import update_line_fact
-    from marketlake.session import new_work_dir
     from marketlake.sources.loader import load_batches, month_windows, read_audit, refresh_lookups
     lo, hi = purchase_span(spark, data_dir)
     windows = month_windows(lo, hi + dt.timedelta(seconds=1))
@@ -418,7 +435,6 @@ def incremental_full_equivalence(spark: SparkSession, data_dir: str) -> DataFram
     """Month-by-month loads with an incremental fact update after each, against one full rebuild."""
     import datetime as dt
     from marketlake.plans.incremental import fact_differences, full_line_fact, update_line_fact
-    from marketlake.session import new_work_dir
     from marketlake.sources.loader import load_batches, month_windows, read_audit, refresh_lookups
     lo, hi = purchase_span(spark, data_dir)
     landed = landed_sources(spark, data_dir)
@@ -437,7 +453,6 @@ def incremental_full_equivalence(spark: SparkSession, data_dir: str) -> DataFram
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, test and publish every model from the landed tables; one row per model."""
     from marketlake.plans.runs import build_warehouse
-    from marketlake.session import new_work_dir
     return build_warehouse(spark, warehouse(spark, data_dir), new_work_dir(spark, "warehouse"))
 
 
@@ -454,7 +469,6 @@ def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from marketlake.plans.incremental import update_line_fact
     from marketlake.plans.runs import build_warehouse, month_bounds
-    from marketlake.session import new_work_dir
     from marketlake.sources.loader import backfill_monthly, load_interval, read_audit, refresh_lookups
 
     lo, hi = purchase_span(spark, data_dir)
