@@ -10,7 +10,7 @@ from marketlake.streaming.messages import PURCHASE, first_valid_copy
 from marketlake.streaming.store import order_state
 
 
-def _checks_row(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
+def _check_row(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
     return expected.crossJoin(actual).select(
         F.lit(name).alias("check"), F.col("expected").cast("long"), F.col("actual").cast("long"),
         (F.col("expected") == F.col("actual")).alias("ok"))
@@ -21,11 +21,11 @@ def event_reconciliation(parsed: DataFrame, events: DataFrame, quarantine: DataF
     valid = parsed.where(F.col("reject_reason").isNull())
     rejected = parsed.where(F.col("reject_reason").isNotNull())
     rows = [
-        _checks_row("events_stored", valid.agg(F.count_distinct("event_id").alias("expected")),
+        _check_row("events_stored", valid.agg(F.count_distinct("event_id").alias("expected")),
                     events.agg(F.count(F.lit(1)).alias("actual"))),
-        _checks_row("event_ids_distinct", events.agg(F.count(F.lit(1)).alias("expected")),
+        _check_row("event_ids_distinct", events.agg(F.count(F.lit(1)).alias("expected")),
                     events.agg(F.count_distinct("event_id").alias("actual"))),
-        _checks_row("quarantined", rejected.agg(F.count_distinct("value").alias("expected")),
+        _check_row("quarantined", rejected.agg(F.count_distinct("value").alias("expected")),
                     quarantine.agg(F.count(F.lit(1)).alias("actual"))),
     ]
     by_reason_expected = rejected.groupBy(F.col("reject_reason").alias("reason")).agg(
