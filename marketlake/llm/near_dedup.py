@@ -7,9 +7,9 @@ no shingle repeats in a text, it equals the plain Jaccard index of the two sets
 2. Each shingle is a Poisson process whose rate is its weight; its arrivals fall on random registers, and a register
    keeps the shingle that arrives first. A shingle stops as soon as its next arrival is later than every register's
    first. Two texts agree on a register with the probability that is their similarity.
-3. Texts that agree on all registers of a band share a bucket. In each bucket the members are compared with one
-   leader, not with each other. Members that could still have a link that this comparison does not show go on to
-   the next round with a new leader, until none is left.
+3. Texts that agree on all registers of a band share a bucket. Texts too much of which is theirs alone drop out. The
+   others are compared with a leader of the bucket, not with each other. Members that could still have a link that this
+   comparison does not show go on to the next round with new leaders, until none is left.
 4. Links are verified on the exact weights, and linked documents form classes.
 """
 
@@ -148,26 +148,67 @@ def compared(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return map_slices(rows, work, f"id {kind}, leader {kind}, alike double")
 
 
+def own_shares(words: DataFrame) -> DataFrame:
+    """(id, own, shingles, even): the share of each text's weight on shingles of no other text, the number of its distinct
+    shingles, and whether all of them have the same weight."""
+    def work(batch: pa.RecordBatch) -> dict:
+        text, value, weight = weighted_shingles(*_flat(batch["words"]))
+        total, count = np.bincount(text, weight, batch.num_rows), np.bincount(text, minlength=batch.num_rows)
+        return {"shingle": pa.array(value.view(np.int64)), "id": batch["id"].take(pa.array(text)),
+                "weight": pa.array(weight / total[text]), "held": pa.array(count[text].astype(np.int32)),
+                "even": pa.array((total == count)[text])}
+
+    kind = words.schema["id"].dataType.simpleString()
+    shingles = map_slices(words.select("id", "words"), work, f"shingle long, id {kind}, weight double, held int, even boolean")
+    # A shingle of several texts still tells one of them its size; its weight counts only if it stands alone.
+    alone = shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.min(F.struct("id", "weight")).alias("first"))
+    own = alone.filter("texts = 1").groupBy("first.id").agg(F.sum("first.weight").alias("own"))
+    sizes = shingles.groupBy("id").agg(F.max("held").alias("shingles"), F.max("even").alias("even"))
+    return sizes.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0.0)))
+
+
+def may_be_similar(threshold: float) -> Column:
+    """Whether a member and a leader can reach the threshold, by the shingles that are not theirs alone.
+
+    This bound holds for the plain Jaccard index, so it serves only where all weights are equal.
+    """
+    common = F.least((1 - F.col("own")) * F.col("shingles"), (1 - F.col("l_own")) * F.col("l_shingles"))
+    return ~(F.col("even") & F.col("l_even")) | (
+        common >= (threshold - 1e-9) * (F.col("shingles") + F.col("l_shingles") - common))
+
+
 def find_links(members: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """Verified links (a, b) that connect all similar members (key, id) of each bucket.
+    """Verified links (a, b) that connect all similar members (key, id, own, shingles, even) of each bucket.
 
-    One minus the similarity is a distance: two members that are similar to each other differ by at most
-    1 - threshold in their similarity to the leader. After a round, a bucket keeps its members that are not linked to the
-    leader, and of the linked ones only those near enough to have a link to one of them.
+    The first leader of a bucket is the member with the smallest own share, which copies of one text have in common
+    most; members linked to it are settled among each other. The open members that remain are the leaders of the next
+    rounds, 16 times as many each time, until each is settled or has met all others of its bucket that it may be similar to.
     """
-    links = None
+    links, leaders = None, 1
+    attributes = ["id", "own", "shingles", "even"]
+    members = members.select("key", *attributes, F.lit(True).alias("open"))
     while True:
-        leaders = members.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("held")).filter("held > 1")
-        led = stored(members.join(leaders, "key").filter("id != leader").select("key", "id", "leader"), "bucket-members")
-        if led.isEmpty():
-            return links if links is not None else led.select(F.col("id").alias("a"), F.col("leader").alias("b"))
-        tested = stored(compared(led.select("id", "leader").distinct(), words), "compared-pairs")
+        part = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
+        heads = members.filter("open").groupBy("key", part).agg(
+            F.min(F.struct("own", "id", "shingles", "even")).alias("head")).select(
+            "key", *[F.col(f"head.{c}").alias(f"l_{c}") for c in attributes])
+        pairs = members.join(heads, "key").filter(F.col("id") != F.col("l_id")).filter(may_be_similar(threshold))
+        tested = stored(compared(pairs.select("id", F.col("l_id").alias("leader")).distinct(), words), "compared-pairs")
         found = tested.filter(F.col("alike") >= threshold).select(F.col("id").alias("a"), F.col("leader").alias("b"))
         links = found if links is None else links.union(found)
-        judged = led.join(tested, ["id", "leader"])
-        apart = judged.filter(F.col("alike") < threshold).groupBy("key").agg(F.max("alike").alias("nearest"))
-        members = judged.join(apart, "key").filter(
-            (F.col("alike") < threshold) | (F.col("alike") <= F.col("nearest") + (1 - threshold))).select("key", "id")
+        # Leaders have met every member. Those linked to a bucket's only leader so far need not meet each other.
+        met = heads.select("key", F.col("l_id").alias("id"), F.lit(True).alias("met"))
+        members = members.join(met, ["key", "id"], "left").filter("met IS NULL").drop("met")
+        if leaders == 1:
+            linked = heads.select("key", F.col("l_id").alias("b")).join(found, "b").select(
+                "key", F.col("a").alias("id"), F.lit(True).alias("linked"))
+            members = members.join(linked, ["key", "id"], "left").withColumn("open", F.col("linked").isNull()).drop("linked")
+        unsettled = members.groupBy("key").agg(F.max("open").alias("unsettled"), F.count("*").alias("held")).filter(
+            "unsettled AND held > 1")
+        members = stored(members.join(unsettled, "key", "left_semi"), "bucket-members")
+        if members.isEmpty():
+            return links
+        leaders *= 16
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -189,7 +230,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, text: str =
     members = buckets.select("key", node().alias("id"))
     words = stored(rows.join(buckets.select("id", "text").distinct(), ["id", "text"], "left_semi").select(
         node().alias("id"), "words").dropDuplicates(["id"]), "candidate-words")
-    classes = components(find_links(members, words, threshold)).select(
+    linkable = stored(own_shares(words).filter(F.col("own") <= 1 - threshold + 1e-9), "own-shares")
+    classes = components(find_links(members.join(linkable, "id"), words, threshold)).select(
         F.col("id.id").alias("id"), F.col("id.text").alias("text"), F.col("root.id").alias("root"))
     named = first.join(classes, ["id", "text"], "left").select(
         "copies_1", "copies_2", F.coalesce("root", "id").alias("class_id"))
