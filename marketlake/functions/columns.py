@@ -48,12 +48,12 @@ def to_timestamp(c, fmt: str = SOURCE_TIME_FORMAT) -> Column:
 
 def to_money(c) -> Column:
     """Trimmed text as a 2-place decimal, rounded half up; blank is NULL."""
-    return blank_to_null(c).cast("decimal(38,10)").cast(MONEY)
+    return blank_to_null(c).cast(MONEY)
 
 
 def to_int(c) -> Column:
     """Trimmed text read as a decimal and rounded half up ('2.5' gives 3)."""
-    return F.round(blank_to_null(c).cast("decimal(38,10)"), 0).cast("int")
+    return blank_to_null(c).cast("decimal(38,0)").cast("int")
 
 
 def to_decimal(c, precision: int = 38, scale: int = 18) -> Column:

@@ -151,7 +151,7 @@ def point_in_time_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and price total of the line fact against the raw lines."""
     w = warehouse(spark, data_dir)
-    return quality.fact_raw_reconciliation(w.raw["order_items"], w.order_line_fact)
+    return quality.fact_raw_reconciliation(w.raw["order_items"], w.priced_lines)
 
 
 def share_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +332,7 @@ def landed_sources(spark: SparkSession, data_dir: str, names=None) -> dict:
     headers = spark.createDataFrame(
         [(n, f"{n}.parquet", spark.read.parquet(p).columns) for n, p in zip(names, paths)],
         "source string, file_name string, names array<string>")
-    bad = header_report(headers, contracts_frame(spark, [SOURCES[n] for n in names])).where(~F.col("ok")).collect()
+    bad = header_report(headers, contracts_frame(spark, names)).where(~F.col("ok")).collect()
     if bad:
         raise HeaderDrift("; ".join(f"{r['file_name']}: missing {r['missing']}, unexpected {r['unexpected']}, "
                                     f"reordered {r['reordered']}" for r in bad))

@@ -86,7 +86,12 @@ def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
         *[F.max(f"_mtot{i}").over(k_before).alias(f"_mcar{i}") for i in range(len(mx))],
     )
 
-    out = inner.join(carried, part, "left")
+    # A NULL key is a key like any other here.
+    own = carried.select(*[F.col(c).alias(f"_same_{i}") for i, c in enumerate(part)], *[c for c in carried.columns if c not in part])
+    same = F.lit(True)
+    for i, c in enumerate(part):
+        same = same & inner[c].eqNullSafe(own[f"_same_{i}"])
+    out = inner.join(own, same, "left")
     outs = [F.coalesce(F.col(f"_pin{i}"), F.col(f"_pcar{i}")).alias(n) for i, n in enumerate(prev)]
     outs += [F.coalesce(F.col(f"_nin{i}"), F.col(f"_ncar{i}")).alias(n) for i, n in enumerate(next)]
     outs += [(F.col(f"_cin{i}") + F.col(f"_ccar{i}")).cast("long").alias(n) for i, n in enumerate(count)]

@@ -30,6 +30,14 @@ def customer_version_at_purchase(orders: DataFrame, customers: DataFrame, custom
     ).select("order_id", "customer_unique_id", "purchased_at", "customer_sk", "version_number")
 
 
+def priced_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
+                 sellers: DataFrame) -> DataFrame:
+    """The line fact without the customer version, for consumers that do not need the point-in-time lookup."""
+    known = orders.join(customers.select("customer_id"), "customer_id", "left_semi").select(
+        "order_id", "purchased_at", F.lit(None).cast("string").alias("customer_sk"))
+    return order_line_fact(items, orders, known, products, sellers).drop("customer_sk")
+
+
 def order_line_fact(items: DataFrame, orders: DataFrame, versions_at_purchase: DataFrame,
                     products: DataFrame, sellers: DataFrame) -> DataFrame:
     """One row per order line with dimension keys and the point-in-time customer version.

@@ -112,6 +112,12 @@ class Warehouse:
             self.staged_order_items, self.staged_orders, self.customer_version_at_purchase,
             self.product_dim, self.seller_dim))
 
+    @property
+    def priced_lines(self) -> DataFrame:
+        """Lines for the marts: the stored line fact if there is one, else lines without customer versions."""
+        return self._materialized.get("order_line_fact") or facts.priced_lines(
+            self.staged_order_items, self.staged_orders, self.staged_customers, self.product_dim, self.seller_dim)
+
     @cached_property
     def order_fact(self) -> DataFrame:
         return self._get("order_fact", lambda: facts.order_fact(
@@ -122,7 +128,7 @@ class Warehouse:
     @cached_property
     def category_monthly(self) -> DataFrame:
         return self._get("category_monthly", lambda: marts.category_monthly(
-            self.order_line_fact, self.calendar_dim, self.product_dim, self.order_fact))
+            self.priced_lines, self.calendar_dim, self.product_dim, self.order_fact))
 
     @cached_property
     def category_share_monthly(self) -> DataFrame:
@@ -130,11 +136,11 @@ class Warehouse:
 
     @cached_property
     def category_price_bands(self) -> DataFrame:
-        return marts.category_price_bands(self.order_line_fact, self.product_dim, self.order_fact)
+        return marts.category_price_bands(self.priced_lines, self.product_dim, self.order_fact)
 
     @cached_property
     def seller_performance(self) -> DataFrame:
-        return marts.seller_performance(self.order_line_fact, self.seller_dim, self.product_dim, self.order_fact)
+        return marts.seller_performance(self.priced_lines, self.seller_dim, self.product_dim, self.order_fact)
 
     @cached_property
     def delivery_review_impact(self) -> DataFrame:
@@ -168,7 +174,7 @@ class Warehouse:
 
     @cached_property
     def quality_report(self) -> DataFrame:
-        return quality.quality_report(self.quality_summary, self.order_line_fact)
+        return quality.quality_report(self.quality_summary, self.priced_lines)
 
     # materialisation
     def _get(self, name: str, build) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import SOURCE_TIME_FORMAT, blank_to_null
 from marketlake.session import read_parquet_or_empty
-from marketlake.sources.contracts import LOOKUP_SOURCES, ORDER_SOURCES, PURCHASE_TIME_COLUMN, SOURCES
+from marketlake.sources.contracts import LOOKUP_SOURCES, ORDER_SOURCES, PARENT_KEYS, PURCHASE_TIME_COLUMN, SOURCES
 
 AUDIT_SCHEMA = "batch_id string, table_name string, rows_loaded bigint, source_sha256 string, loaded_at timestamp"
 
@@ -35,7 +35,7 @@ class Landed:
 
 
 def raw_schema(name: str) -> str:
-    cols = ", ".join(f"`{c}` string" for c in SOURCES[name].columns)
+    cols = ", ".join(f"`{c}` string" for c in SOURCES[name].names)
     return f"{cols}, _loaded_at timestamp, _batch_id string"
 
 
@@ -95,13 +95,9 @@ def slice_batches(sources: dict[str, DataFrame], windows) -> tuple[dict[str, Dat
     out = {"market_orders": orders}
     order_keys = orders.select("order_id", "_batch_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     customer_keys = orders.select("customer_id", "_batch_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    for name in ORDER_SOURCES:
-        src = SOURCES[name]
-        if src.kind == "order_child":
-            out[name] = sources[name].join(order_keys, "order_id", "inner")
-        elif src.kind == "order_customer":
-            out[name] = sources[name].join(customer_keys, "customer_id", "inner")
-    sliced = {name: out[name].select(*SOURCES[name].columns, "_batch_id") for name in ORDER_SOURCES}
+    for name, key in PARENT_KEYS.items():
+        out[name] = sources[name].join(order_keys if key == "order_id" else customer_keys, key, "inner")
+    sliced = {name: out[name].select(*SOURCES[name].names, "_batch_id") for name in ORDER_SOURCES}
     return sliced, [order_keys, customer_keys]
 
 
@@ -119,7 +115,7 @@ def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
     """
     root = raw_root.rstrip("/")
     validate_purchase_times(landed["market_orders"].df)
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = F.lit(loaded_at).cast("timestamp")
     sliced, cached = slice_batches({n: landed[n].df for n in ORDER_SOURCES}, windows)
     batch_ids = [w[0] for w in windows]
@@ -127,7 +123,7 @@ def load_batches(spark: SparkSession, landed: dict[str, Landed], raw_root: str,
     audit_parts, persisted = [], []
     for name in ORDER_SOURCES:
         path = f"{root}/{name}"
-        rows = sliced[name].withColumn("_loaded_at", stamp).select(*SOURCES[name].columns, "_loaded_at", "_batch_id")
+        rows = sliced[name].withColumn("_loaded_at", stamp).select(*SOURCES[name].names, "_loaded_at", "_batch_id")
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(rows)
         rows.hint("rebalance", "_batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -173,7 +169,7 @@ def refresh_lookups(spark: SparkSession, landed: dict[str, Landed], raw_root: st
     (``table_name``, ``batch_id``, ``rows_loaded``, ``source_sha256``).
     """
     root = raw_root.rstrip("/")
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = F.lit(loaded_at).cast("timestamp")
     latest = {r["table_name"]: r["sha"] for r in read_audit(spark, root)
               .where(F.col("table_name").isin(*LOOKUP_SOURCES)).groupBy("table_name")
@@ -184,7 +180,7 @@ def refresh_lookups(spark: SparkSession, landed: dict[str, Landed], raw_root: st
         if sha is not None and latest.get(name) == sha:
             continue
         batch_id = f"ref-{(sha or '')[:12]}"
-        rows = landed[name].df.select(*SOURCES[name].columns).withColumns(
+        rows = landed[name].df.select(*SOURCES[name].names).withColumns(
             {"_loaded_at": stamp, "_batch_id": F.lit(batch_id)})
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_batch_id") \
             .parquet(f"{root}/{name}")

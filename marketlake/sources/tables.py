@@ -24,8 +24,7 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     Only the contract's columns are read, so Parquet prunes everything else;
     a file whose header drifted is caught by the header check of the loads.
     """
-    src = SOURCES[name]
-    return spark.read.schema(src.schema).parquet(source_path(root, name))
+    return spark.read.schema(SOURCES[name]).parquet(source_path(root, name))
 
 
 def with_lineage(df: DataFrame, batch_id: str, loaded_at: dt.datetime) -> DataFrame:

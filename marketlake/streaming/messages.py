@@ -48,8 +48,8 @@ def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
         "event_type": F.col("_m.event_type"),
         "event_time": F.expr("try_cast(_m.event_time as timestamp)"),
         "item_count": F.expr("try_cast(_m.item_count as int)"),
-        "items_value": F.expr("try_cast(try_cast(_m.items_value as decimal(38,10)) as decimal(12,2))"),
-        "freight_value": F.expr("try_cast(try_cast(_m.freight_value as decimal(38,10)) as decimal(12,2))"),
+        "items_value": F.expr("try_cast(_m.items_value as decimal(12,2))"),
+        "freight_value": F.expr("try_cast(_m.freight_value as decimal(12,2))"),
     }).drop("_m")
     reason = (
         F.when(F.col("event_id").isNull() & F.col("order_id").isNull(), F.lit(MALFORMED_JSON))

@@ -145,3 +145,27 @@ def test_share_rank_ties_prior_month_and_quartiles(spark):
     assert got == {"s0": 1, "s1": 1, "s2": 2, "s3": 2, "s4": 3, "s5": 3, "s6": 4}
     conc = {r["gmv_quartile"]: r for r in marts.seller_gmv_concentration(q).collect()}
     assert conc[4]["gmv"] == D("0.00") and conc[1]["gmv_share"] == D("0.4000")
+
+
+def test_category_monthly_by_hand(spark):
+    # Two orders of January, and a canceled one of February, which counts as an order but brings no revenue.
+    orders = [tiny.order("a", "2021-01-05 10:00:00", delivered="2021-01-10 10:00:00", estimated="2021-01-20 00:00:00"),
+              tiny.order("b", "2021-01-06 10:00:00", delivered="2021-01-30 10:00:00", estimated="2021-01-20 00:00:00"),
+              tiny.order("c", "2021-02-01 00:00:00", status="canceled")]
+    items = [tiny.item("a", 1, "10.00", freight="1.00"), tiny.item("a", 2, "20.00", freight="2.00"),
+             tiny.item("b", 1, "30.00", freight="3.00"), tiny.item("c", 1, "5.00", freight="0.50")]
+    w = tiny.warehouse(spark, market_orders=orders, order_items=items, products=[tiny.product("p1")],
+                       order_customers=[tiny.customer(f"c-{o}", "p") for o in "abc"],
+                       order_reviews=[tiny.review("r1", "a", "5", "2021-02-20 00:00:00"), tiny.review("r2", "b", "2", "2021-02-20 00:00:00")])
+    rows = {r["month_start"]: r.asDict() for r in w.category_monthly.collect()}
+    january, february = rows[dt.date(2021, 1, 1)], rows[dt.date(2021, 2, 1)]
+    assert (january["units_sold"], january["gmv"], january["orders"]) == (3, Decimal("60.00"), 2)
+    assert (february["units_sold"], february["gmv"], february["orders"]) == (0, None, 1)
+    assert "customer_history_dim" not in w.__dict__  # no customer versions for a mart that has no use for them
+
+
+def test_numbers_are_rounded_once(spark):
+    from marketlake.functions.columns import to_int, to_money
+    row = spark.createDataFrame([("1.00499999999999", "2.49999999999999", "2.5")], "a string, b string, c string").select(
+        to_money("a"), to_int("b"), to_int("c")).first()
+    assert tuple(row) == (Decimal("1.00"), 2, 3)

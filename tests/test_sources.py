@@ -40,7 +40,7 @@ def test_header_report_cases(spark, scratch):
     }
     paths = [write(os.path.join(scratch, n), t, b) for n, (t, b) in files.items()]
     headers = csv_headers(spark, paths).withColumn("source", F.lit("sellers"))
-    rep = {r["file_name"]: r for r in header_report(headers, contracts_frame(spark, [SOURCES["sellers"]])).collect()}
+    rep = {r["file_name"]: r for r in header_report(headers, contracts_frame(spark, ["sellers"])).collect()}
     assert rep["ok.csv"]["ok"] and rep["bom.csv"]["ok"] and rep["spaces.csv"]["ok"]
     assert rep["renamed.csv"]["missing"] == ["seller_zip_code_prefix"]
     assert rep["renamed.csv"]["unexpected"] == ["seller_zip"]

@@ -78,7 +78,7 @@ def land(spark, rows, folder, pieces):
 
 def run(spark, root, rows, pieces):
     store = StreamStore(spark, f"{root}/tables")
-    src = read_message_files(spark, land(spark, rows, f"{root}/in", pieces) + "/*.parquet")
+    src = read_message_files(spark, land(spark, rows, f"{root}/in", pieces) + "/*.parquet", files_per_trigger=1)
     reports = run_order_streams(spark, src, store, f"{root}/ckpt", with_kept=True)
     return store, reports
 
@@ -118,6 +118,15 @@ def test_split_does_not_change_stored_tables(spark, runs):
     assert state["o00"] == "order_delivered" and state["o01"] == "order_approved"
 
 
+def test_parts_in_any_order_lose_no_purchase(spark, runs, scratch):
+    rows, (one, _), _, _ = runs
+    spread = sorted(rows, key=lambda r: (r[0] * 7919 % 6, r[0]))
+    store = StreamStore(spark, f"{scratch}/tables")
+    source = read_message_files(spark, land(spark, spread, f"{scratch}/in", 6) + "/*.parquet")
+    run_order_streams(spark, source, store, f"{scratch}/ckpt")
+    assert content(store.daily()) == content(one.daily())
+
+
 def test_batch_log_sums(spark, runs):
     rows, _, (many, _), _ = runs
     log = many.batch_log()
@@ -139,17 +148,17 @@ def test_late_purchase_is_stored_but_not_counted_daily(spark, runs):
 
 def test_replayed_batch_changes_nothing(spark, runs):
     rows, _, (many, _), root = runs
-    before = (content(many.events()), content(many.quarantine()), content(many.state()), many.batch_log().count())
+    stored = lambda: [content(t, drop=()) for t in (many.events(), many.quarantine(), many.state(), many.daily(), many.batch_log())]
+    before = stored()
     commits = sorted(glob.glob(f"{root}/ckpt/order_events/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
     last = commits[-1]
     os.remove(last)
     crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    src = read_message_files(spark, f"{root}/in/*.parquet")
+    src = read_message_files(spark, f"{root}/in/*.parquet", files_per_trigger=1)
     run_order_streams(spark, src, many, f"{root}/ckpt")
-    after = (content(many.events()), content(many.quarantine()), content(many.state()), many.batch_log().count())
-    assert before == after
+    assert before == stored()
 
 
 def test_append_new_events_completes_the_store(spark, runs):

@@ -12,9 +12,9 @@ LOADED = dt.datetime(2024, 1, 1)
 
 
 def frame(spark, name, rows):
-    cols = SOURCES[name].columns
+    cols = SOURCES[name].names
     full = [tuple(r.get(c) for c in cols) for r in rows]
-    return spark.createDataFrame(full, SOURCES[name].schema)
+    return spark.createDataFrame(full, SOURCES[name])
 
 
 def raw(spark, **tables) -> RawTables:
