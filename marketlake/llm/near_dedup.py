@@ -8,9 +8,9 @@ no shingle repeats in a text, it equals the plain Jaccard index of the two sets
    keeps the shingle that arrives first. A shingle stops as soon as its next arrival is later than every register's
    first. Two texts agree on a register with the probability that is their similarity.
 3. Texts that agree on all registers of a band share a bucket. Texts too much of which is theirs alone drop out. The
-   others are compared with a leader of the bucket, not with each other. Members that could still have a link that this
-   comparison does not show go on to the next round with new leaders, until none is left.
-4. Links are verified on the exact weights, and linked documents form classes.
+   others are compared with a leader of the bucket, not with each other. Links are verified on the exact weights, and
+   linked documents form classes.
+4. Buckets that still hold several classes go on to the next round with new leaders, until no link can be missing.
 """
 
 from __future__ import annotations
@@ -106,7 +106,8 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(id, text, copies_1, copies_2, bands) for rows (id, text, words): two hashes of the words, and one key per band."""
+    """(id, text, copies_1, copies_2, bands, marks) for rows (id, text, words): two hashes of the words, one key per band,
+    and one byte of each register."""
     def work(batch: pa.RecordBatch) -> dict:
         words, lengths = _flat(batch["words"])
         held = prob_min_hash(*weighted_shingles(words, lengths), len(lengths), BANDS * BAND_SIZE)
@@ -116,12 +117,14 @@ def sketches(docs: DataFrame) -> DataFrame:
         counts = np.where(lengths > 0, BANDS, 0)
         offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
         bands = pa.ListArray.from_arrays(offsets, pa.array(keys[lengths > 0].ravel().view(np.int64)))
-        return {c: batch[c] for c in ("id", "text", "copies_1", "copies_2")} | {"bands": bands}
+        marks = pa.FixedSizeListArray.from_arrays(pa.array(held.ravel().astype(np.uint8).view(np.int8)), BANDS * BAND_SIZE)
+        return {c: batch[c] for c in ("id", "text", "copies_1", "copies_2")} | {
+            "bands": bands, "marks": marks.cast(pa.list_(pa.int8()))}
 
     rows = docs.select("id", "text", F.xxhash64("words").alias("copies_1"),
                        F.xxhash64(F.lit("second"), "words").alias("copies_2"), "words")
     kind = docs.schema["id"].dataType.simpleString()
-    return map_slices(rows, work, f"id {kind}, text long, copies_1 long, copies_2 long, bands array<long>", 2000)
+    return map_slices(rows, work, f"id {kind}, text long, copies_1 long, copies_2 long, bands array<long>, marks array<tinyint>", 2000)
 
 
 def compared(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -177,38 +180,61 @@ def may_be_similar(threshold: float) -> Column:
         common >= (threshold - 1e-9) * (F.col("shingles") + F.col("l_shingles") - common))
 
 
-def find_links(members: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """Verified links (a, b) that connect all similar members (key, id, own, shingles, even) of each bucket.
+def registers_agree(threshold: float) -> Column:
+    """Whether a member and a leader agree on as many registers as similar texts do.
+
+    The bound lies five standard deviations below the mean of texts right at the threshold, which fall short of it less
+    often than they share no bucket.
+    """
+    registers = BANDS * BAND_SIZE
+    least = threshold * registers - 5 * (registers * threshold * (1 - threshold)) ** 0.5
+    equal = F.zip_with("marks", "l_marks", lambda a, b: (a == b).cast("int"))
+    return F.aggregate(equal, F.lit(0), lambda total, one: total + one) >= least
+
+
+def find_classes(members: DataFrame, sketched: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    """(id, root) of the texts that verified links connect, for the members (key, id, own, shingles, even) of all buckets;
+    ``sketched`` has (id, bands, marks) for each text.
 
     The first leader of a bucket is the member with the smallest own share, which copies of one text have in common
-    most; members linked to it are settled among each other. The open members that remain are the leaders of the next
-    rounds, 16 times as many each time, until each is settled or has met all others of its bucket that it may be similar to.
+    most. Texts of one class need no more comparisons with each other. So the next leaders are members outside the
+    bucket's largest class: one more, then 16 times as many in each round, until each has met all members of other
+    classes or joined the largest.
     """
-    links, leaders = None, 1
-    attributes = ["id", "own", "shingles", "even"]
-    members = members.select("key", *attributes, F.lit(True).alias("open"))
+    classes, leaders = None, 1
+    attributes = ["id", "own", "shingles", "even", "root"]
+    members = members.withColumn("root", F.col("id")).withColumn("open", F.lit(True))
     while True:
         part = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
         heads = members.filter("open").groupBy("key", part).agg(
-            F.min(F.struct("own", "id", "shingles", "even")).alias("head")).select(
+            F.min(F.struct("own", *[c for c in attributes if c != "own"])).alias("head")).select(
             "key", *[F.col(f"head.{c}").alias(f"l_{c}") for c in attributes])
-        pairs = members.join(heads, "key").filter(F.col("id") != F.col("l_id")).filter(may_be_similar(threshold))
-        tested = stored(compared(pairs.select("id", F.col("l_id").alias("leader")).distinct(), words), "compared-pairs")
-        found = tested.filter(F.col("alike") >= threshold).select(F.col("id").alias("a"), F.col("leader").alias("b"))
-        links = found if links is None else links.union(found)
-        # Leaders have met every member. Those linked to a bucket's only leader so far need not meet each other.
-        met = heads.select("key", F.col("l_id").alias("id"), F.lit(True).alias("met"))
-        members = members.join(met, ["key", "id"], "left").filter("met IS NULL").drop("met")
-        if leaders == 1:
-            linked = heads.select("key", F.col("l_id").alias("b")).join(found, "b").select(
-                "key", F.col("a").alias("id"), F.lit(True).alias("linked"))
-            members = members.join(linked, ["key", "id"], "left").withColumn("open", F.col("linked").isNull()).drop("linked")
-        unsettled = members.groupBy("key").agg(F.max("open").alias("unsettled"), F.count("*").alias("held")).filter(
-            "unsettled AND held > 1")
-        members = stored(members.join(unsettled, "key", "left_semi"), "bucket-members")
+        unknown = (F.col("root") != F.col("l_root")) & may_be_similar(threshold)
+        led = heads
+        if classes is not None:
+            # Two texts may share many buckets: they are paired in the first that has one of them as its leader.
+            led = heads.join(heads.groupBy("l_id").agg(F.collect_set("key").alias("l_keys")), "l_id").join(
+                sketched.select(F.col("id").alias("l_id"), F.col("marks").alias("l_marks")), "l_id")
+            members = members.join(heads.select("key", F.col("l_id").alias("id"), F.lit(True).alias("leads")), ["key", "id"], "left")
+            # Of two leaders of one bucket, the larger id is the member that meets the other.
+            unknown &= F.col("leads").isNull() | (F.col("id") > F.col("l_id"))
+            unknown &= (F.col("key") == F.array_min(F.array_intersect("bands", "l_keys"))) & registers_agree(threshold)
+        pairs = members.join(led, "key").filter(unknown).select("id", F.col("l_id").alias("leader")).distinct()
+        tested = stored(compared(pairs, words), "compared-pairs")
+        links = tested.filter(F.col("alike") >= threshold).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+        first_round = classes is None
+        classes = components(links if first_round else links.union(classes.select("id", "root")))
+        members = members.drop("root", "open", "leads").join(heads.select("key", F.col("l_id").alias("id")), ["key", "id"], "left_anti")
+        members = members.join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        largest = members.groupBy("key", "root").count().groupBy("key").agg(
+            F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
+        members = members.join(largest, "key").withColumn("open", F.col("root") != F.col("largest.root")).drop("largest", "classes")
+        if first_round:
+            members = members.join(sketched, "id")
+        members = stored(members, "bucket-members")
         if members.isEmpty():
-            return links
-        leaders *= 16
+            return classes
+        leaders *= 1 if first_round else 16
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -220,7 +246,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, text: str =
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text"), word_hashes(F.col(text)).alias("words"))
     sketched = stored(sketches(rows), "sketches")
     first = sketched.filter("id IS NOT NULL").groupBy("copies_1", "copies_2").agg(
-        F.min(F.struct("id", "text", "bands")).alias("first"))
+        F.min(F.struct("id", "text", "bands", "marks")).alias("first"))
     first = stored(first.select("copies_1", "copies_2", "first.*"), "distinct-texts")
     buckets = first.select("id", "text", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.count("*").alias("held")).filter("held > 1")
@@ -231,7 +257,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, text: str =
     words = stored(rows.join(buckets.select("id", "text").distinct(), ["id", "text"], "left_semi").select(
         node().alias("id"), "words").dropDuplicates(["id"]), "candidate-words")
     linkable = stored(own_shares(words).filter(F.col("own") <= 1 - threshold + 1e-9), "own-shares")
-    classes = components(find_links(members.join(linkable, "id"), words, threshold)).select(
+    classes = find_classes(members.join(linkable, "id"), first.select(node().alias("id"), "bands", "marks"), words, threshold).select(
         F.col("id.id").alias("id"), F.col("id.text").alias("text"), F.col("root.id").alias("root"))
     named = first.join(classes, ["id", "text"], "left").select(
         "copies_1", "copies_2", F.coalesce("root", "id").alias("class_id"))
