@@ -223,7 +223,10 @@ def find_classes(members: DataFrame, sketched: DataFrame, words: DataFrame, thre
         tested = stored(compared(pairs, words), "compared-pairs")
         links = tested.filter(F.col("alike") >= threshold).select(F.col("id").alias("a"), F.col("leader").alias("b"))
         first_round = classes is None
-        classes = components(links if first_round else links.union(classes.select("id", "root")))
+        if first_round:
+            classes = components(links)
+        elif not links.isEmpty():
+            classes = components(links.union(classes.select("id", "root")))
         members = members.drop("root", "open", "leads").join(heads.select("key", F.col("l_id").alias("id")), ["key", "id"], "left_anti")
         members = members.join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
         largest = members.groupBy("key", "root").count().groupBy("key").agg(
