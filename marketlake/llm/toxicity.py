@@ -68,7 +68,7 @@ def fired_patterns(text: str, words: set[str]) -> list[bool]:
 
 
 def read(text: str) -> tuple[set[str], list[bool]]:
-    words = set(WORD.findall(text.lower()))
+    words = {w.group() for w in WORD.finditer(text.lower())}  # a very long text is never held as a list of words
     return word_features(words), fired_patterns(text, words)
 
 
