@@ -1,10 +1,11 @@
 """Removal of runs of lines that already occurred earlier in the collection.
 
-Winnowing over line hashes: a window is the shortest run of lines from a given line on that holds ``min_words`` words,
-and the line with the smallest hash in it is its fingerprint. Two places that share a run of that many words share
-all windows of the run, hence the fingerprints too. Places with the same fingerprint are joined, and a match is
-extended from it to both sides, to the edges of the window; matched windows that touch or overlap make up the whole
-repeated run, however long. Each run stays where it occurs first, by document id and line, and goes everywhere else.
+Winnowing over line hashes: a window is the shortest run of lines that holds ``min_words`` words, either from a given
+line on or up to a given line, and the line with the smallest hash in it is its fingerprint. Two places that share a run
+of that many words share all windows of the run, hence the fingerprints too. Places with the same fingerprint are joined,
+and a match is extended from it to both sides, to the edges of the window. Each line of a run has ``min_words`` words of
+the run up to its end or else from the run's start past it, so the matched windows make up the whole repeated run, however
+long. Each run stays where it occurs first, by document id and line, and goes everywhere else.
 
 Only DataFrame operations: line hashes are shuffled, never texts, except once to put the result together.
 """
@@ -34,15 +35,22 @@ def line_windows(docs: DataFrame, text: str, id_col: str, min_words: int) -> Dat
         "doc", "line", F.trim("content").alias("content")).filter("content != ''")
     lines = lines.select("doc", "line", F.xxhash64("content").alias("hash"),
                          F.size(F.split("content", r"\s+")).alias("words"))
-    # One shuffle by document serves the removal of repeated rows and both windows.
+    # One shuffle by document serves the removal of repeated rows and all windows.
     lines = lines.repartition("doc").distinct()
     in_order = Window.partitionBy("doc").orderBy("line")
     lines = lines.withColumn("offset", F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    lines = lines.withColumn("offset", F.coalesce("offset", F.lit(0)))
-    # From a line on, the lines that start within the next min_words words are the shortest run with that many.
+    lines = lines.withColumn("offset", F.coalesce("offset", F.lit(0))).withColumn("end", F.col("offset") + F.col("words"))
+    # From a line on, the lines that start within the next min_words words are the shortest run with that many; up to a
+    # line, those that end within the last min_words words.
     ahead = Window.partitionBy("doc").orderBy("offset").rangeBetween(0, min_words - 1)
-    windows = lines.select("doc", "line", F.max("line").over(ahead).alias("last"), F.sum("words").over(ahead).alias("held"),
-                           F.collect_list("hash").over(ahead).alias("hashes")).filter(F.col("held") >= min_words)
+    behind = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - min_words, 0)
+    lines = lines.select("doc", "words", *(
+        F.struct(F.min("line").over(run).alias("line"), F.max("line").over(run).alias("last"),
+                 F.sum("words").over(run).alias("held"), F.collect_list("hash").over(run).alias("hashes")).alias(name)
+        for name, run in (("ahead", ahead), ("behind", behind))))
+    # A run up to a line that needs this line for its words is also the shortest from its first line on.
+    other = F.when(F.col("behind.held") - F.col("words") >= min_words, F.col("behind"))
+    windows = lines.select("doc", F.inline(F.array("ahead", other))).filter(F.col("held") >= min_words)
     at = F.array_position("hashes", F.array_min("hashes")).cast("int")
     return windows.select(
         F.struct("doc", "line").alias("place"), "last", F.array_min("hashes").alias("anchor"),

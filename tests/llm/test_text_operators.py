@@ -2,7 +2,7 @@
 
 import os
 import random
-from itertools import combinations
+from itertools import combinations, takewhile
 
 import pytest
 import sentencepiece
@@ -58,26 +58,19 @@ def test_toxicity_learns_unknown_insults(spark, rng):
 
 
 def repeated_by_hand(rows, min_words):
-    """Lines in a run of min_words words that occurs at an earlier place, by comparing all windows."""
-    seen, kept = set(), {}
-    for doc, text in sorted(rows):
-        lines = text.split("\n")
-        full = [i for i, x in enumerate(lines) if x.strip()]
-        drop = set()
-        for a in range(len(full)):
-            held, b = 0, a
-            while b < len(full) and held < min_words:
-                held, b = held + len(lines[full[b]].split()), b + 1
-            if held >= min_words:
-                window = tuple(lines[i].strip() for i in full[a:b])
-                if window in seen:
-                    drop.update(range(full[a], full[b - 1] + 1))
-                seen.add(window)
-        kept[doc] = "\n".join(x for i, x in enumerate(lines) if i not in drop)
-    return kept
-
-
-def test_repeated_runs_against_all_windows(spark, rng):
+    """Texts without the lines of any run of min_words words or more that occurs at an earlier place, by comparing all places."""
+    texts = {doc: text.split("\n") for doc, text in sorted(rows)}
+    full = {doc: [(i, x.strip()) for i, x in enumerate(lines) if x.strip()] for doc, lines in texts.items()}
+    places = [(doc, at) for doc, lines in full.items() for at in range(len(lines))]
+    drop = set()
+    for (first, a), (later, b) in combinations(places, 2):
+        run = list(takewhile(lambda pair: pair[0][1] == pair[1][1], zip(full[first][a:], full[later][b:], strict=False)))
+        if sum(len(line.split()) for _, (_, line) in run) >= min_words:
+            drop.update((later, i) for i in range(run[0][1][0], run[-1][1][0] + 1))
+    return {doc: "\n".join(x for i, x in enumerate(lines) if (doc, i) not in drop) for doc, lines in texts.items()}
+
+
+def test_repeated_runs_against_all_common_runs(spark, rng):
     lines = ["", "  ", *(prose(rng, ["ka", "lo", "mi"], rng.randint(1, 9)) for _ in range(12))]
     rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(1, 14)))) for i in range(80)]
     rows += [(100 + i, rows[3][1]) for i in range(20)]
@@ -89,6 +82,12 @@ def test_repeated_runs_against_all_windows(spark, rng):
     assert found[900] is None and found[901] == "" and len(found) == len(rows) + len(ODD)
 
 
+def test_short_last_line_of_a_repeated_run_goes_too(spark, rng):
+    text = "\n".join(prose(rng, ["ka", "lo", "mi"], words) for words in (10, 22, 93, 2))
+    docs = spark.createDataFrame([(1, text, None, 1), (2, text + "\nnew", None, 1)], DOCS)
+    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_runs(docs).collect()} == {1: text, 2: "new"}
+
+
 def test_repeated_rows_keep_their_text(spark):
     text = "one two three four\nfive six seven eight"
     docs = spark.createDataFrame([(1, text, None, 1), (1, text, None, 1), (2, "new\n" + text, None, 1)], DOCS)
