@@ -149,9 +149,8 @@ def point_in_time_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and price total of the line fact against the raw lines."""
-    w = warehouse(spark, data_dir)
-    return quality.fact_raw_reconciliation(w.raw["order_items"], w.priced_lines)
+    """Row count and price total of the stored line fact against the raw lines."""
+    return quality.fact_raw_reconciliation(warehouse(spark, data_dir).raw["order_items"], order_line_fact(spark, data_dir))
 
 
 def share_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ import datetime as dt
 from decimal import Decimal
 
 import tiny
-from marketlake.plans import quality
+from marketlake import jobs
+from marketlake.plans import facts, quality
 
 
 def test_latest_review_ties_and_nulls(spark):
@@ -169,3 +170,12 @@ def test_numbers_are_rounded_once(spark):
     row = spark.createDataFrame([("1.00499999999999", "2.49999999999999", "2.5")], "a string, b string, c string").select(
         to_money("a"), to_int("b"), to_int("c")).first()
     assert tuple(row) == (Decimal("1.00"), 2, 3)
+
+
+def test_reconciliation_sees_lines_repeated_by_the_customer_lookup(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    assert jobs.fact_raw_reconciliation(spark, folder).first()["reconciles"]
+    lookup = facts.customer_version_at_purchase
+    monkeypatch.setattr(facts, "customer_version_at_purchase", lambda *args: (found := lookup(*args)).union(found))
+    row = jobs.fact_raw_reconciliation(spark, folder).first()
+    assert row["fact_rows"] == 2 * row["raw_rows"] and not row["reconciles"]
