@@ -34,6 +34,12 @@ def bounded_share(count: int, limit: int) -> float:
     return 1.0 if count <= limit else limit / count
 
 
+def distinct_texts(rows: DataFrame, label: str) -> dict:
+    """Number of distinct values of ``text`` for each label; hashes stand for the texts, so no text is shuffled."""
+    counts = rows.groupBy(label).agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    return {r[label]: r["texts"] for r in counts.collect()}
+
+
 def unit_hash(*columns: Column) -> Column:
     """A repeatable number in [0, 1) for each row, used to draw samples that do not depend on partitions."""
     return F.pmod(F.xxhash64(*columns, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import bounded_share, map_slices, unit_hash
+from marketlake.llm.batches import bounded_share, distinct_texts, map_slices, unit_hash
 
 #: Families of common languages by ISO 639-1 code; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -70,20 +70,19 @@ def trigram_shares(texts: list[str]) -> np.ndarray:
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = 2400) -> LanguageModel:
     """Learn from rows with a text and a language.
 
-    ``sample_rows`` bounds the training sample: about as many rows of each language, drawn by a hash of the text's
-    length and start. Without usable rows the model is empty and every text is undetermined.
+    ``sample_rows`` bounds the training sample: about as many texts of each language, drawn by a hash of the text. Copies
+    of a text count once. Without usable rows the model is empty and every text is undetermined.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in labelled.filter(F.col(lang).isNotNull()).groupBy(
-        F.col(lang).alias("lang")).count().collect()}
+    counts = distinct_texts(rows, "lang")
     each = max(1, sample_rows // max(1, len(counts)))
     share = F.coalesce(*[F.when(F.col("lang") == k, bounded_share(n, each)) for k, n in counts.items()], F.lit(1.0))
 
     def features(batch: pa.RecordBatch) -> dict:
         return {"lang": batch["lang"], "x": pa.array(list(trigram_shares(batch["text"].to_pylist())))}
 
-    sample = map_slices(rows.filter(unit_hash(F.col("text")) < share), features, "lang string, x array<double>")
+    sample = map_slices(rows.filter(unit_hash(F.col("text")) < share).distinct(), features, "lang string, x array<double>")
     sample = sample.select("lang", array_to_vector("x").alias("features")).persist()
     langs = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
     model = LanguageModel()

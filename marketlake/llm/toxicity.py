@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import bounded_share, map_slices, unit_hash
+from marketlake.llm.batches import bounded_share, distinct_texts, map_slices, unit_hash
 
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that serve as features beside whole words.
@@ -126,17 +126,18 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_ro
         lexicon_size: int = 400) -> ToxicityModel:
     """Learn from rows with a text and a label of 0 or 1; rows with NULLs are left out.
 
-    ``sample_rows`` bounds the training sample, a third of which at most is toxic. The labels serve to draw the
+    ``sample_rows`` bounds the training sample, a third of which at most is toxic; copies of a text with the same label
+    count once. The labels serve to draw the
     lexicons, and the given label is one more voter, whose errors the label model estimates like the others'. Without a toxic row only the neutral starting model is returned.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).filter(
         "text IS NOT NULL AND toxic IN (0, 1)").withColumn("draw", unit_hash(F.col("text")))
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    sizes = distinct_texts(rows, "toxic")
     if not sizes.get(1) or not sizes.get(0):
         return ToxicityModel()
     share = {1: bounded_share(sizes[1], sample_rows // 3), 0: bounded_share(sizes[0], sample_rows * 2 // 3)}
     sample = rows.filter(F.col("draw") < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).select(
-        "text", "toxic").persist()
+        "text", "toxic").distinct().persist()
     kept = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     clean, toxic = kept.get(0, 0), kept.get(1, 0)
     if not clean or not toxic:

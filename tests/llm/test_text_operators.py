@@ -57,6 +57,18 @@ def test_toxicity_learns_unknown_insults(spark, rng):
     assert toxicity.fit(docs.limit(0), label="words").weights == {}
 
 
+def test_copies_of_a_text_are_drawn_once(spark, rng, monkeypatch):
+    drawn, run = [], language_id.map_slices
+    monkeypatch.setattr(language_id, "map_slices", lambda rows, *rest: drawn.append(sorted(rows.collect())) or run(rows, *rest))
+    monkeypatch.setattr(toxicity, "_lexicon", lambda sample, *rest: drawn.append(sorted(sample.collect())) or {})
+    rows = [(i, prose(rng, ["la", "mo", "ti", "ner"], 9), "en", int(i % 3 == 0)) for i in range(120)]
+    for table in (rows, rows + rows[:1] * 200):
+        docs = spark.createDataFrame(table, DOCS)
+        language_id.fit(docs, sample_rows=60)
+        toxicity.fit(docs, label="words", sample_rows=60)
+    assert drawn[:2] == drawn[2:] and all(30 < len(sample) < 90 for sample in drawn)
+
+
 def repeated_by_hand(rows, min_words):
     """Texts without the lines of any run of min_words words or more that occurs at an earlier place, by comparing all places."""
     texts = {doc: text.split("\n") for doc, text in sorted(rows)}
