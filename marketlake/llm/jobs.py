@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import (decontamination, html_text, language_id, line_dedup, near_dedup, pieces, sharding, token_counts,
-                            topk_search, toxicity)
+from marketlake.llm import (decontamination, hard_negatives, html_text, language_id, line_dedup, near_dedup, passage_dedup,
+                            pieces, sharding, token_alignment, token_counts, topk_search, toxicity)
 from marketlake.llm.batches import fold
 
 #: Rows of this fold are never learned from, so that predictions for them show the accuracy on new texts.
@@ -93,3 +93,21 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document among 64, by its id."""
     return sharding.place(table(spark, data_dir, "documents").select("doc_id"), ["doc_id"], SHARDS)
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, with a digest of the aligned groups."""
+    return token_alignment.align(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                 tokenizer_file("piece_bpe_32k.model")).withColumnRenamed("groups", "groups_sha256")
+
+
+def document_passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document belong to passages that stand earlier too, with a digest of the words left."""
+    kept = passage_dedup.remove_repeated_passages(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh vector gets the next label, as wrongly labelled rows do."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, shifted)
