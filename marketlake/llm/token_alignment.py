@@ -3,10 +3,10 @@
 The tokens of both tokenizers end at byte offsets of a text. Offsets where both end are shared cuts. They are found by
 divide and conquer: bisect for a cut near the middle, then go on with both halves. An interval without a cut is one
 group, and its tokens are linked. No token of either vocabulary crosses the blank before a word, so words are aligned
-one by one, and each distinct word only once.
+separately, and each distinct word of a pack of documents once. All words of a pack are halved together.
 
-Links are counted over the whole collection: a pair of token ids counts the documents that hold it linked. Documents are
-handled in packs. A pack sends its distinct pairs, and gets their counts back.
+Links are counted over the whole collection: a pair of token ids counts the documents that hold it linked. A pack sends
+its distinct pairs, and gets their counts back.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,125 +31,162 @@ from marketlake.llm.token_counts import byte_symbols
 
 #: A blank after a word, with more text behind it.
 WORD_BREAK = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-#: Documents in a pack, and words that a worker remembers between packs.
-PACK_ROWS, REMEMBERED = 2000, 150_000
+PACK_ROWS = 1000
+#: Links of a group from which on its distinct ids are paired instead of its tokens.
+LARGE_GROUP = 4096
 STATISTICS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def shared_cut(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> tuple[int, int] | None:
-    """Numbers of tokens of both sides before a cut in the interval, near its middle; None if it has no cut."""
-    middle = (a0 + a1) // 2
-    for step in range(max(a1 - middle, middle - a0) + 1):
-        for i in (middle - step, middle + step):
-            if a0 < i < a1:
-                j = bisect_left(b, a[i - 1], b0, b1 - 1)
-                if b[j] == a[i - 1]:
-                    return i, j + 1
-    return None
+def shared_cuts(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of tokens of both sides before each shared cut.
 
-
-def groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
-    """(first A, end of A, first B, end of B) of each group, for the end offsets of the tokens of a text."""
-    found, waiting = [], [(0, len(a), 0, len(b))]
-    while waiting:
-        a0, a1, b0, b1 = waiting.pop()
-        cut = shared_cut(a, b, a0, a1, b0, b1) if a1 - a0 > 1 and b1 - b0 > 1 else None
-        if cut:
-            waiting += [(cut[0], a1, cut[1], b1), (a0, cut[0], b0, cut[1])]
-        else:
-            found.append((a0, a1, b0, b1))
-    return found
-
-
-class WordAligner:
-    """Aligns words; created once for each worker and pair of vocabularies. Words have numbers while remembered."""
-
-    _loaded: dict[tuple[str, str], WordAligner] = {}
-
-    def __init__(self, bytes_vocabulary: bytes, piece_model: bytes) -> None:
-        spec = json.loads(bytes_vocabulary)
+    ``a`` and ``b`` are the end offsets of the tokens, and the known cuts part them into intervals to begin with. Each
+    round bisects all intervals: from the middle outwards, until a token's end is found on the other side too.
+    """
+    found = [(a_cuts, b_cuts)]
+    a0, a1, b0, b1 = a_cuts[:-1], a_cuts[1:], b_cuts[:-1], b_cuts[1:]
+    while True:
+        divisible = (a1 - a0 > 1) & (b1 - b0 > 1)
+        a0, a1, b0, b1 = (x[divisible] for x in (a0, a1, b0, b1))
+        if not len(a0):
+            return tuple(np.sort(np.concatenate(x)) for x in zip(*found, strict=True))
+        middle, cut, other = (a0 + a1) // 2, np.zeros_like(a0), np.zeros_like(a0)
+        waiting, step = np.arange(len(a0)), 0
+        while len(waiting):
+            for way in (-step, step):
+                i = middle[waiting] + way
+                own = (i > a0[waiting]) & (i < a1[waiting]) & (cut[waiting] == 0)
+                i, at = i[own], waiting[own]
+                j = np.searchsorted(b, a[i - 1])
+                same = b[j] == a[i - 1]
+                cut[at[same]], other[at[same]] = i[same], j[same] + 1
+            step += 1
+            waiting = waiting[(cut[waiting] == 0) & (step < a1[waiting] - a0[waiting])]
+        halved = cut > 0  # an interval without a cut is a group
+        a0, a1, b0, b1, cut, other = (x[halved] for x in (a0, a1, b0, b1, cut, other))
+        found.append((cut, other))
+        a0, a1, b0, b1 = (np.concatenate(x) for x in ((a0, cut), (cut, a1), (b0, other), (other, b1)))
+
+
+def linked(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(group, pair, times) of the links between all tokens of each group; a pair holds both ids in one number."""
+    a_size, b_size = np.diff(a_cuts), np.diff(b_cuts)
+    large = a_size * b_size > LARGE_GROUP
+    group = np.repeat(np.arange(len(a_size)), a_size)
+    copies = np.where(large, 0, b_size)[group]
+    group = np.repeat(group, copies)
+    place = np.arange(len(group)) - np.repeat(np.cumsum(copies) - copies, copies)
+    parts = [(group, np.repeat(a, copies) << 32 | b[b_cuts[group] + place], np.ones(len(group), np.int64))]
+    for g in np.flatnonzero(large):
+        (x, n), (y, m) = (np.unique(ids[cuts[g]:cuts[g + 1]], return_counts=True) for ids, cuts in ((a, a_cuts), (b, b_cuts)))
+        parts.append((np.full(len(x) * len(y), g), (x[:, None] << 32 | y).ravel(), (n[:, None] * m).ravel()))
+    group, pair, times = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(group, kind="stable") if large.any() else slice(None)
+    return group[order], pair[order], times[order]
+
+
+class Side:
+    """One vocabulary: the bytes of its tokens, and their ids as text after each separator."""
+
+    def __init__(self, content: list[bytes], separators: str) -> None:
+        self.content, self.size = content, np.array([len(c) for c in content])
+        self.shown = [f"{s}{i}" for s in separators for i in range(len(content))]
+
+    def fits(self, ids: np.ndarray, counts: np.ndarray, words: list[bytes]) -> np.ndarray:
+        """Whether the tokens of each word give its bytes."""
+        ends, at = np.cumsum(counts), np.array([len(w) for w in words])
+        total = np.append(0, np.cumsum(self.size[ids]))
+        fine = total[ends] - total[ends - counts] == at
+        same = np.repeat(fine, counts)
+        made = np.frombuffer(b"".join(map(self.content.__getitem__, ids[same].tolist())), np.uint8)
+        given = np.frombuffer(b"".join(w for w, ok in zip(words, fine.tolist(), strict=True) if ok), np.uint8)
+        fine[np.repeat(np.flatnonzero(fine), at[fine])[made != given]] = False
+        return fine
+
+
+class Aligner:
+    """Aligns texts; created once for each worker and pair of vocabularies."""
+
+    _loaded: dict[tuple[str, str], Aligner] = {}
+
+    def __init__(self, byte_vocabulary: bytes, piece_model: bytes) -> None:
+        spec = json.loads(byte_vocabulary)
         if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("the first vocabulary must be byte-level, without normalisation")
-        self.a = Tokenizer.from_str(bytes_vocabulary.decode())
-        self.a.encode_special_tokens = True
-        value = {c: i for i, c in enumerate(byte_symbols())}
-        self.a_bytes = {i: bytes(map(value.get, s)) for s, i in spec["model"]["vocab"].items() if set(s) <= value.keys()}
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.first = Tokenizer.from_str(byte_vocabulary.decode())
+        self.first.encode_special_tokens = True
+        value, content = {c: i for i, c in enumerate(byte_symbols())}, [b""] * self.first.get_vocab_size()
+        for name, i in spec["model"]["vocab"].items():
+            content[i] = bytes(value[c] for c in name) if set(name) <= value.keys() else b""
+        self.a = Side(content, ";,")
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any(re.search(f"[^{MARK}]{MARK}", n) for n in names):
             raise ValueError("the second vocabulary must not join words")
-        self.b_bytes = [bytes([int(n[3:-1], 16)]) if self.b.is_byte(i) else n.replace(MARK, " ").encode()
-                        for i, n in enumerate(names)]
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.text: list[str] = []
-        self.statistics = np.zeros((0, 5), np.int64)
-        self.ends, self.pairs, self.times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.b = Side([bytes([int(n[3:-1], 16)]) if self.second.is_byte(i) else n.replace(MARK, " ").encode()
+                       for i, n in enumerate(names)], "|,")
 
     @classmethod
-    def of(cls, a: tuple[str, bytes], b: tuple[str, bytes]) -> WordAligner:
+    def of(cls, a: tuple[str, bytes], b: tuple[str, bytes]) -> Aligner:
         if (a[0], b[0]) not in cls._loaded:
             cls._loaded[a[0], b[0]] = cls(a[1], b[1])
         return cls._loaded[a[0], b[0]]
 
-    def learn(self, words: list[str]) -> None:
-        """Align new words: their groups as text, numbers of tokens, groups and links, whether the bytes differ, links."""
-        rows, sizes, pairs, times = [], [], [], []
-        encoded = zip(words, self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False),
-                      self.b.encode(words, num_threads=1), strict=True)
-        for word, a, b in encoded:
-            a, raw = a.ids, (" " + word).encode("utf-8", "surrogatepass")
-            left, right = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            links: Counter[int] = Counter()
-            if b"".join(left) != raw or b"".join(right) != raw:
-                rows.append((0, 0, 0, 0, 1))
-                self.text.append("")
-            else:
-                parts = groups(np.cumsum([*map(len, left)]).tolist(), np.cumsum([*map(len, right)]).tolist())
-                for a0, a1, b0, b1 in parts:
-                    others = Counter(b[b0:b1]).items()
-                    for i, n in Counter(a[a0:a1]).items():
-                        for j, m in others:
-                            links[i << 32 | j] += n * m
-                rows.append((len(a), len(b), len(parts), links.total(), 0))
-                self.text.append(";".join(f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}"
-                                          for a0, a1, b0, b1 in parts))
-            sizes.append(len(links))
-            pairs += links.keys()
-            times += links.values()
-        self.number.update(zip(words, range(len(self.number), len(self.text)), strict=True))
-        self.statistics = np.concatenate([self.statistics, np.array(rows, np.int64)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        self.pairs, self.times = (np.concatenate([old, np.array(new, np.int64)]) for old, new in
-                                  ((self.pairs, pairs), (self.times, times)))
+    def align_words(self, words: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """For distinct words: numbers of tokens, groups and links, and whether the bytes differ; the groups as text; where
+        the links of each word begin and end, their pairs and how often each is linked."""
+        encoded = [e.ids for e in self.first.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
+        sides = [(np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids)))
+                 for ids in (encoded, self.second.encode(words, num_threads=1))]
+        raw = [f" {w}".encode("utf-8", "surrogatepass") for w in words]
+        fine = self.a.fits(*sides[0], raw) & self.b.fits(*sides[1], raw)
+        (a, n_a), (b, n_b) = ((ids[np.repeat(fine, n)], n * fine) for ids, n in sides)
+        bounds = [np.append(0, np.cumsum(n[fine])) for n in (n_a, n_b)]
+        a_cuts, b_cuts = shared_cuts(np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b]), *bounds)
+        n_groups = np.zeros(len(words), np.int64)
+        n_groups[fine] = np.diff(np.searchsorted(a_cuts, bounds[0]))
+        word = np.repeat(np.arange(len(words)), n_groups)
+        group, pair, times = linked(a, b, a_cuts, b_cuts)
+        ends = np.append(0, np.cumsum(np.bincount(word[group], minlength=len(words))))
+        n_links = np.bincount(word, np.diff(a_cuts) * np.diff(b_cuts), len(words)).astype(np.int64)
+        # All ids in their order in the text of the groups: those of a group's first side, then those of its second.
+        shown, at = [], []
+        for side, ids, cuts, others in ((self.a, a, a_cuts, b_cuts[:-1]), (self.b, b, b_cuts, a_cuts[1:])):
+            own = np.full(len(ids), len(side.content))
+            own[cuts[:-1]] = 0
+            shown.append(ids + own)
+            at.append(np.arange(len(ids)) + np.repeat(others, np.diff(cuts)))
+        text = np.empty(len(a) + len(b), object)
+        for side, numbers, place in zip((self.a, self.b), shown, at, strict=True):
+            text[place] = list(map(side.shown.__getitem__, numbers.tolist()))
+        cuts = np.append(0, np.cumsum(n_a + n_b)).tolist()
+        text = text.tolist()
+        written = ["".join(text[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
+        return np.stack([n_a, n_b, n_groups, n_links, ~fine], axis=1), written, ends, pair, times
 
     def align(self, texts: list[str | None]) -> dict:
         """The columns of a pack: statistics of each text, and its links as numbers of the pack's distinct pairs."""
-        words = [WORD_BREAK.split(t) if t else [] for t in texts]
-        if len(self.number) > REMEMBERED:
-            self.forget()
-        if new := list(set().union(*words) - self.number.keys()):
-            self.learn(new)
-        own = [np.fromiter(map(self.number.__getitem__, w), np.int64, len(w)) for w in words]
+        number: dict[str, int] = {}
+        own = [[number.setdefault(w, len(number)) for w in WORD_BREAK.split(t)] if t else [] for t in texts]
+        statistics, written, ends, pairs, linked_times = self.align_words([*number])
         text = np.repeat(np.arange(len(texts)), [len(w) for w in own])
-        used, times = np.unique(text * len(self.text) + np.concatenate([np.zeros(0, np.int64), *own]), return_counts=True)
-        text, word = np.divmod(used, len(self.text) or 1)
+        used, times = np.unique(text * len(number) + np.fromiter(chain.from_iterable(own), np.int64, len(text)), return_counts=True)
+        text, word = np.divmod(used, len(number) or 1)
         sums = np.zeros((len(texts), 5), np.int64)
-        np.add.at(sums, text, self.statistics[word] * times[:, None])
+        np.add.at(sums, text, statistics[word] * times[:, None])
         fine = sums[:, 4] == 0
         text, word, times = (x[fine[text]] for x in (text, word, times))
         # All links of all words, then each pair of a text once.
-        sizes = self.ends[word + 1] - self.ends[word]
-        at = np.repeat(self.ends[word] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        pairs, pair = np.unique(self.pairs[at], return_inverse=True)
+        sizes = ends[word + 1] - ends[word]
+        at = np.repeat(ends[word] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        pairs, pair = np.unique(pairs[at], return_inverse=True)
         held, first = np.unique(np.repeat(text, sizes) * len(pairs) + pair, return_inverse=True)
+        times = np.bincount(first, np.repeat(times, sizes) * linked_times[at], len(held)).astype(np.int64)
         text, pair = np.divmod(held, len(pairs) or 1)
-        written = [";".join(map(self.text.__getitem__, w.tolist())) if ok else "" for w, ok in zip(own, fine, strict=True)]
-        return {"statistics": sums[:, :4] * fine[:, None], "groups": written, "pairs": pairs,
+        groups = ["".join(map(written.__getitem__, w))[1:] if ok else "" for w, ok in zip(own, fine, strict=True)]
+        return {"statistics": sums[:, :4] * fine[:, None], "groups": groups, "pairs": pairs,
                 "holders": np.bincount(pair, minlength=len(pairs)), "sizes": np.bincount(text, minlength=len(texts)),
-                "pair": pair, "times": np.bincount(first, np.repeat(times, sizes) * self.times[at], len(held)).astype(np.int64)}
+                "pair": pair, "times": times}
 
 
 def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text: str = "text", id_col: str = "doc_id",
@@ -172,7 +208,7 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text: str = "
         for batch in batches:
             for start in range(0, batch.num_rows, PACK_ROWS):
                 rows = batch.slice(start, PACK_ROWS)
-                own = WordAligner.of(a, b).align(rows["text"].to_pylist())
+                own = Aligner.of(a, b).align(rows["text"].to_pylist())
                 written = [hashlib.sha256(g.encode()).hexdigest() if g and digest else g for g in own["groups"]]
                 yield pa.RecordBatch.from_pydict({
                     "pack": [number], "ids": pa.array([rows["id"].to_pylist()], pa.list_(rows["id"].type)), "groups": [written],

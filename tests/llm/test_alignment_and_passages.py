@@ -143,6 +143,17 @@ def test_cuts_are_found_wherever_they_lie():
     rng = random.Random(9)
     for _ in range(300):
         size = rng.randint(1, 60)
-        a, b = (sorted({*rng.sample(range(1, size + 1), rng.randint(0, size)), size}) for _ in range(2))
-        cuts = [(a[i - 1], b[j - 1]) for _, i, _, j in token_alignment.groups(a, b)]
-        assert cuts == [(x, x) for x in sorted({*a} & {*b})]
+        a, b = (np.array(sorted({*rng.sample(range(1, size + 1), rng.randint(0, size)), size})) for _ in range(2))
+        a_cuts, b_cuts = token_alignment.shared_cuts(a, b, np.array([0, len(a)]), np.array([0, len(b)]))
+        assert a[a_cuts[1:] - 1].tolist() == b[b_cuts[1:] - 1].tolist() == sorted({*a.tolist()} & {*b.tolist()})
+
+
+def test_large_groups_count_like_small_ones(monkeypatch):
+    a, b = np.array([3, 3, 4, 5, 3]), np.array([7, 8, 7, 9])
+    cuts = np.array([0, 4, 5]), np.array([0, 3, 4])
+    counts = [Counter(), Counter()]
+    for count in counts:
+        for group, pair, times in zip(*token_alignment.linked(a, b, *cuts), strict=True):
+            count[int(group), int(pair)] += int(times)
+        monkeypatch.setattr(token_alignment, "LARGE_GROUP", 2)
+    assert counts[0] == counts[1] and counts[0].total() == 13
