@@ -6,16 +6,15 @@ task holds a third of the data. ``scan`` splits each key's sequence into
 buckets (for example calendar days of the ordering time) and works in two
 levels:
 
-1. within ``(key, bucket)``: running values over the rows of the bucket;
-2. per ``(key, bucket)``: a one-row summary (last value, row count), scanned
-   over the key's buckets — at most one row per bucket, so even the hottest
-   key has few rows here;
-3. the carried-in summary is joined back on ``(key, bucket)``.
+1. per ``(key, bucket)``: a one-row summary (last value, row count), combined
+   before it is shuffled, and scanned over the key's buckets — at most one row
+   per bucket, so even the hottest key has few rows here;
+2. the carried-in summary is joined to the rows on ``(key, bucket)``;
+3. within ``(key, bucket)``: running values over the rows of the bucket, which
+   the join has left in place.
 
-Steps 1 and 2 share one shuffle on ``(key, bucket)``: the rows after step 1
-are checkpointed once, and both the summary and the join back read that copy
-(no recomputation of the upstream plan, whose branches Spark could not
-otherwise share).
+So the rows are shuffled once. They are checkpointed before, because both the
+summary and the join read them.
 Results equal the single-window scan (tests compare both); only the
 partitioning differs. ``bucket`` must be non-decreasing along ``order``.
 """
@@ -45,7 +44,9 @@ def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
     expression that never decreases along ``order``.
     """
     prev, next, count, mx = prev or {}, next or {}, count or {}, max_before or {}
-    staged_cols = {"_bkt": bucket, "_ord": F.struct(*[o.alias(f"_o{j}") for j, o in enumerate(order)])}
+    # A struct is never NULL itself, so that rows with a NULL key meet in plain joins too, without another shuffle.
+    staged_cols = {"_part": F.struct(*[F.col(c).alias(f"_k{j}") for j, c in enumerate(key)], bucket.alias("_bkt")),
+                   "_ord": F.struct(*[o.alias(f"_o{j}") for j, o in enumerate(order)])}
     staged_cols.update({f"_pv{i}": v for i, v in enumerate(prev.values())})
     staged_cols.update({f"_nv{i}": v for i, v in enumerate(next.values())})
     staged_cols.update({f"_cf{i}": F.coalesce(v.cast("boolean"), F.lit(False)).cast("long")
@@ -53,47 +54,33 @@ def scan(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
     staged_cols.update({f"_mv{i}": v for i, v in enumerate(mx.values())})
     staged = df.withColumns(staged_cols)
 
-    part = [*key, "_bkt"]
-    by_part = Window.partitionBy(*part).orderBy("_ord")
-    w_before = by_part.rowsBetween(Window.unboundedPreceding, -1)
-    w_after = by_part.rowsBetween(1, Window.unboundedFollowing)
-    w_upto = by_part.rowsBetween(Window.unboundedPreceding, 0)
-    inner_cols = {}
-    inner_cols.update({f"_pin{i}": F.last(f"_pv{i}", ignorenulls=True).over(w_before) for i in range(len(prev))})
-    inner_cols.update({f"_nin{i}": F.first(f"_nv{i}", ignorenulls=True).over(w_after) for i in range(len(next))})
-    inner_cols.update({f"_cin{i}": F.sum(f"_cf{i}").over(w_upto) for i in range(len(count))})
-    inner_cols.update({f"_min{i}": F.max(f"_mv{i}").over(w_before) for i in range(len(mx))})
-    inner = staged.withColumns(inner_cols)
     if checkpoint:
-        inner = materialize(inner)
-
+        staged = materialize(staged)
     aggs = [F.max_by(f"_pv{i}", F.when(F.col(f"_pv{i}").isNotNull(), F.col("_ord"))).alias(f"_plast{i}")
             for i in range(len(prev))]
     aggs += [F.min_by(f"_nv{i}", F.when(F.col(f"_nv{i}").isNotNull(), F.col("_ord"))).alias(f"_nfirst{i}")
              for i in range(len(next))]
     aggs += [F.sum(f"_cf{i}").alias(f"_ctot{i}") for i in range(len(count))]
     aggs += [F.max(f"_mv{i}").alias(f"_mtot{i}") for i in range(len(mx))]
-    summary = inner.groupBy(*part).agg(*aggs)
+    summary = staged.groupBy("_part").agg(*aggs)
 
-    by_key = (Window.partitionBy(*key) if key else Window.partitionBy()).orderBy("_bkt")
+    by_key = Window.partitionBy(*[f"_part._k{j}" for j in range(len(key))]).orderBy("_part._bkt")
     k_before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     k_after = by_key.rowsBetween(1, Window.unboundedFollowing)
     carried = summary.select(
-        *part,
+        "_part",
         *[F.last(f"_plast{i}", ignorenulls=True).over(k_before).alias(f"_pcar{i}") for i in range(len(prev))],
         *[F.first(f"_nfirst{i}", ignorenulls=True).over(k_after).alias(f"_ncar{i}") for i in range(len(next))],
         *[F.coalesce(F.sum(f"_ctot{i}").over(k_before), F.lit(0)).alias(f"_ccar{i}") for i in range(len(count))],
         *[F.max(f"_mtot{i}").over(k_before).alias(f"_mcar{i}") for i in range(len(mx))],
     )
 
-    # A NULL key is a key like any other here.
-    own = carried.select(*[F.col(c).alias(f"_same_{i}") for i, c in enumerate(part)], *[c for c in carried.columns if c not in part])
-    same = F.lit(True)
-    for i, c in enumerate(part):
-        same = same & inner[c].eqNullSafe(own[f"_same_{i}"])
-    out = inner.join(own, same, "left")
-    outs = [F.coalesce(F.col(f"_pin{i}"), F.col(f"_pcar{i}")).alias(n) for i, n in enumerate(prev)]
-    outs += [F.coalesce(F.col(f"_nin{i}"), F.col(f"_ncar{i}")).alias(n) for i, n in enumerate(next)]
-    outs += [(F.col(f"_cin{i}") + F.col(f"_ccar{i}")).cast("long").alias(n) for i, n in enumerate(count)]
-    outs += [F.greatest(F.col(f"_min{i}"), F.col(f"_mcar{i}")).alias(n) for i, n in enumerate(mx)]
-    return out.select(*df.columns, *outs)
+    by_part = Window.partitionBy("_part").orderBy("_ord")
+    w_before = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    w_after = by_part.rowsBetween(1, Window.unboundedFollowing)
+    w_upto = by_part.rowsBetween(Window.unboundedPreceding, 0)
+    outs = [F.coalesce(F.last(f"_pv{i}", ignorenulls=True).over(w_before), f"_pcar{i}").alias(n) for i, n in enumerate(prev)]
+    outs += [F.coalesce(F.first(f"_nv{i}", ignorenulls=True).over(w_after), f"_ncar{i}").alias(n) for i, n in enumerate(next)]
+    outs += [(F.sum(f"_cf{i}").over(w_upto) + F.col(f"_ccar{i}")).cast("long").alias(n) for i, n in enumerate(count)]
+    outs += [F.greatest(F.max(f"_mv{i}").over(w_before), f"_mcar{i}").alias(n) for i, n in enumerate(mx)]
+    return staged.join(carried, "_part", "left").select(*df.columns, *outs)

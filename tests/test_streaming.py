@@ -150,12 +150,13 @@ def test_replayed_batch_changes_nothing(spark, runs):
     rows, _, (many, _), root = runs
     stored = lambda: [content(t, drop=()) for t in (many.events(), many.quarantine(), many.state(), many.daily(), many.batch_log())]
     before = stored()
-    commits = sorted(glob.glob(f"{root}/ckpt/order_events/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
-    last = commits[-1]
-    os.remove(last)
-    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
+    for query in ("order_events", "daily_purchases"):
+        commits = sorted(glob.glob(f"{root}/ckpt/{query}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+        last = commits[-1]
+        os.remove(last)
+        crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+        if os.path.exists(crc):
+            os.remove(crc)
     src = read_message_files(spark, f"{root}/in/*.parquet", files_per_trigger=1)
     run_order_streams(spark, src, many, f"{root}/ckpt")
     assert before == stored()
