@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans import quality, suite
+from marketlake.plans import analyses, quality, suite
 from marketlake.plans.warehouse import Warehouse
 from marketlake.session import apply_settings, new_work_dir
 
@@ -57,6 +57,24 @@ approx_monthly_buyers = _model("approx_monthly_buyers")
 delivery_days_quantiles = _model("delivery_days_quantiles")
 
 
+def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of categories that sell in one order, and their lift over chance."""
+    w = warehouse(spark, data_dir)
+    return analyses.categories_bought_together(w.priced_lines, w.product_dim)
+
+
+def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, distance, delivery time and lateness of each lane from seller state to customer state."""
+    w = warehouse(spark, data_dir)
+    return analyses.delivery_lane_performance(w.priced_lines, w.seller_dim, w.staged_orders, w.staged_customers,
+                                              w.zip_centroids, w.order_fact)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat purchases by month of first purchase and months since."""
+    return analyses.customer_cohort_retention(warehouse(spark, data_dir).order_fact)
+
+
 def staged_order_items_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order lines without the lineage columns."""
     return warehouse(spark, data_dir).staged_order_items.drop("_batch_id", "_loaded_at")
@@ -164,8 +182,14 @@ def payment_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared test over models written once to the scratch folder."""
-    return suite.data_test_suite(spark, _checked(spark, data_dir))
+    """Every declared test over models written once; a written model is published unless what it reads failed an error test."""
+    w = _checked(spark, data_dir)
+    results = suite.data_test_suite(spark, w)
+    results = spark.createDataFrame(results.collect(), results.schema)
+    blocked = suite.dependants_of({r["model"] for r in results.where("status = 'fail'").collect()})
+    catalog = suite.Catalog(spark, new_work_dir(spark, "published"))
+    catalog.register([(name, "tested", path) for name, path in w.written.items() if name not in blocked])
+    return results
 
 
 def mart_contract_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,9 +474,9 @@ def incremental_full_equivalence(spark: SparkSession, data_dir: str) -> DataFram
 # -- scheduled runs ---------------------------------------------------------------
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, test and publish every model from the landed tables; one row per model."""
+    """Build, test and publish every model from the landed tables; one row per model, blocked ones with the reason."""
     from marketlake.plans.runs import build_warehouse
-    return build_warehouse(spark, warehouse(spark, data_dir), new_work_dir(spark, "warehouse"))
+    return build_warehouse(spark, warehouse(spark, data_dir), new_work_dir(spark, "warehouse"))[0]
 
 
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -491,10 +515,11 @@ def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("line_fact").alias("step"), F.lit("order_line_fact").alias("name"), "value",
         F.lit("updated").alias("status"))
     w = Warehouse(spark, _raw_store(spark, raw_root))
-    built = build_warehouse(spark, w, f"{work}/warehouse").select(
-        F.lit("model_build").alias("step"), F.col("model").alias("name"), F.col("rows").alias("value"),
+    models, tested = build_warehouse(spark, w, f"{work}/warehouse")
+    built = models.select(
+        F.lit("model_build").alias("step"), F.col("model").alias("name"), F.col("row_count").alias("value"),
         F.when(F.col("published"), "published").otherwise("blocked").alias("status"))
-    tests = suite.data_test_suite(spark, w).select(
+    tests = tested.select(
         F.lit("data_test").alias("step"),
         F.concat_ws(":", "test", "model", "column_name").alias("name"),
         F.col("failing_rows").alias("value"), "status")

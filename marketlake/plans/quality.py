@@ -10,6 +10,7 @@ violations; ``data_test_suite`` gathers them into one results table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,32 +116,31 @@ EXPRESSIONS = [
 ]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _union(models, names, declared: list[tuple], check) -> DataFrame | None:
+    """``check`` of each declared test, or of those of the models ``names``; None if there are none."""
+    frames = [check(getattr(models, test[0]), *test) for test in declared if names is None or test[0] in names]
+    return reduce(DataFrame.unionByName, frames) if frames else None
 
 
-def unique_key_violations(models) -> DataFrame:
-    return _union([checks.unique_violations(getattr(models, m), m, c) for m, c in UNIQUE_COLUMNS])
+def unique_key_violations(models, names=None) -> DataFrame | None:
+    return _union(models, names, UNIQUE_COLUMNS, checks.unique_violations)
 
 
-def not_null_violations(models) -> DataFrame:
-    return _union([checks.not_null_violations(getattr(models, m), m, cols) for m, cols in NOT_NULL_COLUMNS.items()])
+def not_null_violations(models, names=None) -> DataFrame | None:
+    return _union(models, names, list(NOT_NULL_COLUMNS.items()), checks.not_null_violations)
 
 
-def accepted_value_violations(models) -> DataFrame:
-    return _union([checks.accepted_value_violations(getattr(models, m), m, c, v) for m, c, v in ACCEPTED_VALUES])
+def accepted_value_violations(models, names=None) -> DataFrame | None:
+    return _union(models, names, ACCEPTED_VALUES, checks.accepted_value_violations)
 
 
-def orphan_key_violations(models) -> DataFrame:
-    return _union([checks.relationship_violations(getattr(models, cm), cm, cc, getattr(models, pm), pc)
-                   for cm, cc, pm, pc in RELATIONSHIPS])
+def orphan_key_violations(models, names=None) -> DataFrame | None:
+    return _union(models, names, RELATIONSHIPS, lambda child, model, column, parent, key: checks.relationship_violations(
+        child, model, column, getattr(models, parent), key))
 
 
-def expression_violations(models) -> DataFrame:
-    return _union([checks.expression_violations(getattr(models, m), m, a) for m, a in EXPRESSIONS])
+def expression_violations(models, names=None) -> DataFrame | None:
+    return _union(models, names, EXPRESSIONS, checks.expression_violations)
 
 
 def customer_version_overlaps(dim: DataFrame) -> DataFrame:

@@ -13,14 +13,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlake.plans import quality
+from marketlake.session import read_parquet_or_empty
 
 ERROR, WARN = "error", "warn"
+CATALOG_SCHEMA = "model string, version string, path string, published_at timestamp"
 
 # Upstream models of each model; a failed error test blocks the model and every model downstream of it.
 UPSTREAM = {
@@ -40,6 +43,7 @@ UPSTREAM = {
     "seller_performance": ["order_line_fact", "seller_dim", "product_dim", "order_fact"],
     "delivery_review_impact": ["order_fact"],
     "quality_issues": ["staged_orders", "order_fact", "staged_products", "seller_dim"],
+    "quality_summary": ["quality_issues"],
 }
 
 # Output contracts: ordered columns and types, not-null columns, primary key.
@@ -81,6 +85,11 @@ def downstream_of(models: set[str]) -> set[str]:
     return blocked
 
 
+def dependants_of(failed: set[str]) -> set[str]:
+    """The models that read a failed one, directly or not."""
+    return {m for one in failed for m in downstream_of({one}) - {one}}
+
+
 def declared_tests() -> list[tuple[str, str, str, str]]:
     """(test, model, column_name, severity) of every declared test."""
     tests = [("unique_key_violations", m, c, ERROR) for m, c in quality.UNIQUE_COLUMNS]
@@ -99,46 +108,48 @@ def declared_tests() -> list[tuple[str, str, str, str]]:
     return tests
 
 
-def _count(df: DataFrame, test: str, model_col: str | None, column_col: str | None,
-           model: str | None = None) -> DataFrame:
-    m = F.col(model_col) if model_col else F.lit(model)
-    c = F.col(column_col) if column_col else F.lit("*")
-    return df.groupBy(m.alias("model"), c.alias("column_name")).agg(F.count(F.lit(1)).alias("failing_rows")) \
-        .select(F.lit(test).alias("test"), "model", "column_name", "failing_rows")
-
-
-def suite_failures(models) -> DataFrame:
-    """Rows returned by each test, counted per (test, model, column)."""
-    parts = [
-        _count(quality.unique_key_violations(models), "unique_key_violations", "model", "column_name"),
-        _count(quality.not_null_violations(models), "not_null_violations", "model", "column_name"),
-        _count(quality.accepted_value_violations(models), "accepted_value_violations", "model", "column_name"),
-        _count(quality.orphan_key_violations(models), "orphan_key_violations", "child_model", "column_name"),
-        _count(quality.expression_violations(models), "expression_violations", "model", "assertion"),
-        _count(quality.customer_version_overlaps(models.customer_history_dim), "customer_version_overlaps",
-               None, None, "customer_history_dim"),
-        _count(quality.current_version_counts(models.address_observations, models.customer_history_dim),
-               "current_version_counts", None, None, "customer_history_dim"),
-        _count(quality.point_in_time_mismatches(models.order_line_fact, models.staged_orders,
-                                                models.staged_customers, models.customer_history_dim),
-               "point_in_time_mismatches", None, None, "order_line_fact"),
-        _count(quality.fact_raw_reconciliation(models.raw["order_items"], models.order_line_fact)
-               .where(~F.col("reconciles")), "fact_raw_reconciliation", None, None, "order_line_fact"),
-        _count(quality.share_sum_check(models.category_share_monthly), "share_sum_check", None, None,
-               "category_share_monthly"),
-        _count(quality.payment_mismatch_rate(models.order_fact).where(F.col("warn")), "payment_mismatch_rate",
-               None, None, "order_fact"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def data_test_suite(spark: SparkSession, models) -> DataFrame:
-    """One row per declared test with its failing rows and status (pass, fail or warn)."""
-    tests = spark.createDataFrame(declared_tests(), SUITE_SCHEMA)
-    fails = suite_failures(models)
+def _failing(df: DataFrame, test: str, model: str | None = None) -> DataFrame:
+    """Failing rows of a check per model and column: those it has counted itself, or else the rows that it returns."""
+    found = F.sum("failing_rows") if "failing_rows" in df.columns else F.count("*")
+    name = next((c for c in ("model", "child_model") if c in df.columns), None)
+    column = next((c for c in ("column_name", "assertion") if c in df.columns), None)
+    return df.groupBy((F.col(name) if name else F.lit(model)).alias("model"),
+                      (F.col(column) if column else F.lit("*")).alias("column_name")).agg(
+        found.cast("long").alias("failing_rows")).select(F.lit(test).alias("test"), "model", "column_name", "failing_rows")
+
+
+def suite_failures(models, names=None) -> DataFrame | None:
+    """Failing rows per (test, model, column), of all tests or of those of the models ``names``."""
+    found = [_failing(df, check.__name__) for check in (
+        quality.unique_key_violations, quality.not_null_violations, quality.accepted_value_violations,
+        quality.orphan_key_violations, quality.expression_violations) if (df := check(models, names)) is not None]
+    whole = {
+        "customer_history_dim": lambda: {
+            "customer_version_overlaps": quality.customer_version_overlaps(models.customer_history_dim),
+            "current_version_counts": quality.current_version_counts(models.address_observations, models.customer_history_dim)},
+        "order_line_fact": lambda: {
+            "point_in_time_mismatches": quality.point_in_time_mismatches(
+                models.order_line_fact, models.staged_orders, models.staged_customers, models.customer_history_dim),
+            "fact_raw_reconciliation": quality.fact_raw_reconciliation(
+                models.raw["order_items"], models.order_line_fact).where(~F.col("reconciles"))},
+        "category_share_monthly": lambda: {"share_sum_check": quality.share_sum_check(models.category_share_monthly)},
+        "order_fact": lambda: {"payment_mismatch_rate": quality.payment_mismatch_rate(models.order_fact).where("warn")},
+    }
+    for model, tests in whole.items():
+        if names is None or model in names:
+            found += [_failing(df, test, model) for test, df in tests().items()]
+    return reduce(DataFrame.unionByName, found) if found else None
+
+
+def data_test_suite(spark: SparkSession, models, names=None) -> DataFrame:
+    """One row per declared test with its failing rows and status (pass, fail or warn).
+
+    With ``names``, only the tests of these models run; all that they read must be built.
+    """
+    tests = spark.createDataFrame([t for t in declared_tests() if names is None or t[1] in names], SUITE_SCHEMA)
+    fails = suite_failures(models, names)
+    if fails is None:
+        return tests.select("*", F.lit(0).cast("long").alias("failing_rows"), F.lit("pass").alias("status"))
     joined = tests.join(fails, ["test", "model", "column_name"], "left")
     n = F.coalesce(F.col("failing_rows"), F.lit(0)).cast("long")
     status = F.when(n == 0, "pass").when(F.col("severity") == ERROR, "fail").otherwise("warn")
@@ -181,45 +192,50 @@ class Catalog:
         self.root = root.rstrip("/")
         self.catalog_path = f"{self.root}/_catalog"
 
-    def publish(self, df: DataFrame, model: str, partition_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, model: str, partition: tuple | None) -> tuple[str, str]:
+        """Write a new version of ``model``, which readers do not see yet; returns its name and path."""
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{model}/version={version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
-        writer.parquet(path)
-        entry = self.spark.createDataFrame([(model, version, path)], "model string, version string, path string") \
-            .withColumn("published_at", F.current_timestamp())
-        entry.write.mode("append").parquet(self.catalog_path)
+        if partition:
+            name, expression = partition
+            df.withColumn(name, expression).hint("rebalance", name).write.partitionBy(name).parquet(path)
+        else:
+            df.write.parquet(path)
+        return version, path
+
+    def publish(self, df: DataFrame, model: str, partition: tuple | None = None) -> str:
+        """Write ``df`` as the current version of ``model``; ``partition`` as in :meth:`publish_checked`."""
+        version, path = self.write(df, model, partition)
+        self.register([(model, version, path)])
         return path
 
+    def register(self, versions: list[tuple[str, str, str]]) -> None:
+        """Make each (model, version, path) the current version of its model. Only one caller may do so at a time."""
+        if versions:
+            self.spark.createDataFrame(versions, "model string, version string, path string").withColumn(
+                "published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.catalog_path)
+
     def current_path(self, model: str) -> str | None:
-        try:
-            cat = self.spark.read.parquet(self.catalog_path)
-        except Exception:
-            return None
-        row = cat.where(F.col("model") == model).agg(F.max_by("path", F.struct("published_at", "version"))).first()
+        row = read_parquet_or_empty(self.spark, self.catalog_path, CATALOG_SCHEMA).where(F.col("model") == model).agg(F.max_by("path", F.struct("published_at", "version"))).first()
         return row[0] if row else None
 
     def read(self, model: str) -> DataFrame | None:
         path = self.current_path(model)
         return self.spark.read.parquet(path) if path else None
 
+    def violations(self, path: str, model: str, columns: list[str]) -> DataFrame:
+        """What ``columns`` of the table at ``path`` break of the model's contract."""
+        found = enforce_contract(self.spark.read.parquet(path).select(*columns), model)
+        return self.spark.createDataFrame(found.collect(), found.schema)  # one row per constraint
+
     def publish_checked(self, df: DataFrame, model: str, partition: tuple | None = None) -> DataFrame:
-        """Write a candidate, enforce the model's contract on it, publish only if it passes.
+        """Write a new version, enforce the model's contract on it, and make it current only if it passes.
 
-        ``partition`` is an optional ``(name, Column)`` added at publish time
-        to lay the published table out in partitions. Returns the violations;
-        when there are any, the previous version stays current.
+        ``partition`` is an optional ``(name, Column)`` by which the table is laid out. Returns the violations; when
+        there are any, the previous version stays current.
         """
-        candidate = f"{self.root}/_candidates/{model}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(candidate)
-        written = self.spark.read.parquet(candidate)
-        violations = enforce_contract(written, model)
-        if violations.limit(1).count() == 0:
-            if partition:
-                name, expr = partition
-                self.publish(written.withColumn(name, expr), model, [name])
-            else:
-                self.publish(written, model)
+        version, path = self.write(df, model, partition)
+        violations = self.violations(path, model, df.columns)
+        if violations.isEmpty():
+            self.register([(model, version, path)])
         return violations

@@ -31,6 +31,7 @@ class Warehouse:
         self.raw = raw
         self._calendar = calendar
         self._materialized: dict[str, DataFrame] = {}
+        self.written: dict[str, str] = {}
 
     @classmethod
     def from_source_dir(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -185,11 +186,16 @@ class Warehouse:
         df = getattr(self, name)
         df.write.mode("overwrite").parquet(path)
         written = self.spark.read.parquet(path)
+        self.use(name, written)
+        self.written[name] = path
+        return written
+
+    def use(self, name: str, written: DataFrame) -> None:
+        """Take the written table for model ``name`` from now on, also in the models that read it."""
         self._materialized[name] = written
         self.__dict__[name] = written
         for dependant in _DEPENDANTS.get(name, ()):
             self.__dict__.pop(dependant, None)
-        return written
 
     def materialize_all(self, root: str, names=MATERIALIZED_MODELS) -> None:
         """Write the shared upstream models once so that later consumers read tables, not plans."""

@@ -9,6 +9,8 @@ from marketlake.operators.sequence import scan
 from marketlake.streaming.messages import PURCHASE, first_valid_copy
 from marketlake.streaming.store import order_state
 
+OFFSETS_PER_BUCKET = 100_000
+
 
 def _check_row(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
     return expected.crossJoin(actual).select(
@@ -56,11 +58,11 @@ def purchase_timeliness(parsed: DataFrame, delay_days: int = 3) -> DataFrame:
     On time means its event time is no earlier than the latest event time of
     valid purchases with a smaller offset, minus the delay: the purchases no
     watermark of that delay can drop. The running maximum over offsets is a
-    bucketed scan by arrival day, not a single ordered partition.
+    scan in buckets of offsets, not a single ordered partition.
     """
     purchases = parsed.where(F.col("reject_reason").isNull() & (F.col("event_type") == PURCHASE))
-    scanned = scan(purchases.select("msg_offset", "arrival_ts", "event_id", "event_time"), [],
-                   [F.col("msg_offset")], F.to_date("arrival_ts"),
+    scanned = scan(purchases.select("msg_offset", "event_id", "event_time"), [],
+                   [F.col("msg_offset")], F.floor(F.col("msg_offset") / OFFSETS_PER_BUCKET),
                    max_before={"_max_before": F.col("event_time")})
     flagged = scanned.select("msg_offset", (F.col("_max_before").isNull()
                                             | (F.col("event_time") >= F.col("_max_before")
@@ -72,7 +74,8 @@ def purchase_timeliness(parsed: DataFrame, delay_days: int = 3) -> DataFrame:
 def daily_window_reconciliation(parsed: DataFrame, daily: DataFrame, delay_days: int = 3) -> DataFrame:
     """Stored daily windows against bounds from the history, with late purchases left out.
 
-    Covers UTC days before the final watermark's date minus one day.
+    Covers UTC days before the final watermark's date minus one day. A day without a stored window counts as 0 orders,
+    so it is right only if none of its purchases was on time.
     """
     p = purchase_timeliness(parsed, delay_days)
     per_day = p.groupBy(F.to_date("event_time").alias("purchase_date")).agg(
@@ -84,12 +87,11 @@ def daily_window_reconciliation(parsed: DataFrame, daily: DataFrame, delay_days:
         F.col("purchase_date") < F.col("_cutoff"))
     on_time = F.coalesce("on_time_orders", F.lit(0)).cast("long")
     all_orders = F.coalesce("all_orders", F.lit(0)).cast("long")
+    counted = F.coalesce("stored_orders", F.lit(0)).cast("long")
     return joined.select(
         "purchase_date", F.col("stored_orders").cast("long").alias("stored_orders"),
         on_time.alias("on_time_orders"), all_orders.alias("all_orders"),
-        (all_orders - F.col("stored_orders")).cast("long").alias("late_excluded"),
-        (F.col("stored_orders").isNotNull() & (on_time <= F.col("stored_orders"))
-         & (F.col("stored_orders") <= all_orders)).alias("ok"),
+        (all_orders - counted).alias("late_excluded"), ((on_time <= counted) & (counted <= all_orders)).alias("ok"),
     )
 
 

@@ -76,3 +76,15 @@ def test_rows_since_watermark(spark):
     assert [r[0] for r in rows_since_watermark(source, target, "ts").collect()] == [dt.datetime(2021, 1, 6)]
     empty = spark.createDataFrame([], "ts timestamp")
     assert rows_since_watermark(source, empty, "ts").count() == 2
+
+
+def test_suite_counts_failing_rows_of_each_check(spark):
+    import tiny
+    w = tiny.warehouse(spark, order_items=[tiny.item("none", i, p) for i, p in enumerate([None, None, "-1", "5", "5"])],
+                       order_reviews=[tiny.review("r", "o", "9", "2021-01-01 00:00:00")])
+    found = {(r["test"], r["column_name"]): (r["failing_rows"], r["status"])
+             for r in suite.data_test_suite(spark, w, ["staged_order_items", "latest_review_per_order"]).collect()}
+    assert found == {("unique_key_violations", "order_item_key"): (0, "pass"), ("unique_key_violations", "order_id"): (0, "pass"),
+                     ("not_null_violations", "order_item_key"): (0, "pass"), ("not_null_violations", "item_price"): (2, "fail"),
+                     ("not_null_violations", "order_id"): (0, "pass"), ("accepted_value_violations", "review_score"): (1, "fail"),
+                     ("orphan_key_violations", "order_id"): (5, "fail"), ("expression_violations", "item_price > 0"): (1, "fail")}

@@ -144,6 +144,9 @@ def test_late_purchase_is_stored_but_not_counted_daily(spark, runs):
     rec = daily_window_reconciliation(parse_messages(spark.createDataFrame(rows, SCHEMA)), many.daily())
     assert rec.where("not ok").count() == 0
     assert rec.agg(F.sum("late_excluded")).first()[0] == 1
+    # A day without a stored window is wrong if a purchase of it was on time.
+    missing = daily_window_reconciliation(parse_messages(spark.createDataFrame(rows, SCHEMA)), many.daily().limit(0))
+    assert missing.where("ok = (on_time_orders > 0) OR late_excluded != all_orders").count() == 0 < missing.count()
 
 
 def test_replayed_batch_changes_nothing(spark, runs):
