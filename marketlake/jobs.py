@@ -293,6 +293,16 @@ def purchase_dedup_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return StreamRun(spark, data_dir, with_kept=True).store.kept_purchases().drop("batch_id")
 
 
+def overdue_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open orders past their promised date, by the order stream read to its end."""
+    from marketlake.streaming.runner import drain_order_stages
+    from marketlake.streaming.store import StreamStore
+    w, work = warehouse(spark, data_dir), new_work_dir(spark, "stages")
+    store = StreamStore(spark, f"{work}/tables")
+    drain_order_stages(message_stream(spark, data_dir), store, f"{work}/checkpoints")
+    return analyses.overdue_open_orders(store.stages(), w.staged_orders)
+
+
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress of two runs over the same checkpoints: the second finds no new data."""
     from marketlake.streaming.runner import progress_rows, run_order_streams

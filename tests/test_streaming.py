@@ -198,3 +198,31 @@ def test_json_export_caps_files_and_omits_absent_amounts(spark, scratch):
     assert "items_value" not in approved and approved["event_time"] == "2021-01-01T11:00:00"
     purchase_b = [x for x in lines if x["order_id"] == "b"][0]
     assert purchase_b["item_count"] == 0 and float(purchase_b["items_value"]) == 0.0
+
+
+def test_stages_and_progress_survive_restarts(spark, runs, scratch):
+    from marketlake.plans.analyses import overdue_open_orders
+    from marketlake.streaming.runner import drain_order_stages, record_run
+    rows, (one, _), _, _ = runs
+    half = len(rows) // 2
+    for part in (rows[half:], rows[:half], []):  # later messages first: the order of arrival makes no difference
+        if part:
+            spark.createDataFrame(part, SCHEMA).write.mode("append").parquet(f"{scratch}/in")
+        store, source = StreamStore(spark, f"{scratch}/tables"), read_message_files(spark, f"{scratch}/in")
+        record_run(store, run_order_streams(spark, source, store, f"{scratch}/ckpt"))
+        drain_order_stages(source, store, f"{scratch}/ckpt")
+    latest = one.events().groupBy("order_id").agg(F.max("event_time").alias("last_event_at"))
+    assert content(store.stages()) == content(one.state().select("order_id", "current_stage").join(latest, "order_id"))
+    runs_done = store.read("progress").orderBy("run_number").collect()
+    assert [(r["run_number"], r["messages_read"]) for r in runs_done] == [(1, len(rows) - half), (2, half), (3, 0)]
+    newest = one.events().where("event_type = 'order_purchased'").agg(F.max("event_time")).first()[0]
+    assert {r["last_watermark"] for r in runs_done} == {newest - dt.timedelta(days=3)}
+
+    stages = spark.createDataFrame([(o, s, t) for o, s, t in [
+        ("a", "order_shipped", T0), ("b", "order_shipped", T0), ("c", "order_delivered", T0 + dt.timedelta(days=9)),
+        ("d", "order_approved", T0), ("e", "order_approved", T0)]], "order_id string, current_stage string, last_event_at timestamp")
+    today = (T0 + dt.timedelta(days=9)).replace(hour=0)
+    orders = spark.createDataFrame([
+        ("a", "shipped", today - dt.timedelta(days=1)), ("b", "shipped", today), ("c", "shipped", T0), ("d", "canceled", T0),
+        ("e", "approved", None)], "order_id string, order_status string, estimated_delivery_at timestamp_ntz")
+    assert [(r["order_id"], r["days_overdue"]) for r in overdue_open_orders(stages, orders).collect()] == [("a", 1)]
