@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from marketlake.session import new_work_dir
 
 #: Rows handled at once, which bounds the memory of a Python worker by a few hundred texts.
 SLICE_ROWS = 400
+#: Where :func:`stored` has put the tables that this process still knows.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, rows: int = SLICE_ROWS) -> DataFrame:
@@ -53,4 +56,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = f"{new_work_dir(df.sparkSession, purpose)}/table"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[written] = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`stored` has written. Nothing may read them any more."""
+    for table in tables:
+        spark, path = table.sparkSession, _FOLDERS.pop(table, None)
+        if path:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

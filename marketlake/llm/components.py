@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import stored
+from marketlake.llm.batches import discard, stored
 
 
 def _smallest(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def components(links: DataFrame) -> DataFrame:
     that grows with the logarithm of their size. Only links are kept: no component is ever gathered in one place.
     """
     links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
+    state, last = None, None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_smallest(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -29,6 +29,9 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             least.select("a", F.col("least").alias("b")))
         links = stored(small.filter("a != b").distinct(), "components")
+        if last is not None:
+            discard(last)
+        last = links
         before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("root")).union(

@@ -44,9 +44,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """A model learned from the labelled documents outside the held-out fold."""
     labels = table(spark, data_dir, "labels").filter(fold(F.col("doc_id")) != HELD_OUT_FOLD)
-    labels = labels.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").alias("labelled_toxic"))
-    labelled = docs.join(labels, F.col("doc_id") == F.col("labelled_id"))
-    return toxicity.fit(labelled, label="labelled_toxic")
+    return toxicity.fit(docs, labels)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

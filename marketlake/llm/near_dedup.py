@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import map_slices, stored
+from marketlake.llm.batches import discard, map_slices, stored
 from marketlake.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -124,7 +124,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     rows = docs.select("id", "text", F.xxhash64("words").alias("copies_1"),
                        F.xxhash64(F.lit("second"), "words").alias("copies_2"), "words")
     kind = docs.schema["id"].dataType.simpleString()
-    return map_slices(rows, work, f"id {kind}, text long, copies_1 long, copies_2 long, bands array<long>, marks array<tinyint>", 2000)
+    return map_slices(rows, work, f"id {kind}, text long, copies_1 long, copies_2 long, bands array<long>, marks array<tinyint>")
 
 
 def compared(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def find_classes(members: DataFrame, sketched: DataFrame, words: DataFrame, thre
     bucket's largest class: one more, then 16 times as many in each round, until each has met all members of other
     classes or joined the largest.
     """
-    classes, leaders = None, 1
+    classes, last, leaders = None, None, 1
     attributes = ["id", "own", "shingles", "even", "root"]
     members = members.withColumn("root", F.col("id")).withColumn("open", F.lit(True))
     while True:
@@ -235,6 +235,8 @@ def find_classes(members: DataFrame, sketched: DataFrame, words: DataFrame, thre
         if first_round:
             members = members.join(sketched, "id")
         members = stored(members, "bucket-members")
+        discard(tested, *([] if last is None else [last]))  # this round's members hold all that the next needs
+        last = members
         if members.isEmpty():
             return classes
         leaders *= 1 if first_round else 16

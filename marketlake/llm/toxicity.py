@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import bounded_share, distinct_texts, map_slices, unit_hash
+from marketlake.llm.batches import bounded_share, map_slices, unit_hash
 
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that serve as features beside whole words.
@@ -37,6 +37,8 @@ AIMED = re.compile(rf"\b(?:you|your|you're)\b(?:\W+\w+){{0,3}}\W+(?:{'|'.join(so
 HARM = frozenset("kill hurt destroy hang shoot".split())
 THREAT = re.compile(rf"\b(?:{'|'.join(sorted(HARM))}) (?:you|yourself|them all|him|her)\b", re.I)
 SHOUTING = re.compile(r"(?:[A-Z]{3,}\W+){5}")
+#: Lexicons of each kind.
+LEXICONS = 6
 PATTERNS = ("insult", "several insults", "aimed insult", "threat", "shouting")
 
 
@@ -94,15 +96,18 @@ def _lexicon(sample: DataFrame, sizes: tuple[int, int], limit: int) -> dict[str,
     return {r["feature"]: r["strength"] for r in scored.orderBy(F.desc("strength"), "feature").limit(limit).collect()}
 
 
-def label_model(votes: np.ndarray, counts: np.ndarray, prior: float, rounds: int = 50) -> tuple[np.ndarray, ...]:
-    """Posterior of the toxic class for each distinct vote pattern, from the patterns and their counts alone.
+def label_model(votes: np.ndarray, counts: np.ndarray, labelled: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, ...]:
+    """Posterior of the toxic class for each distinct vote pattern, from the patterns and their counts.
 
-    The first voter is the given label. Returns (posterior, rate on toxic, rate on clean, weight), the last three by voter. A voter's weight is one over one plus the
-    positive correlations with other voters that remain within the two classes.
+    ``labelled`` counts the texts of each pattern that are labelled toxic. They only give the voters' first rates, which
+    say which class is the toxic one; a text's own label has no vote. Returns (posterior, rate on toxic, rate on clean,
+    weight), the last three by voter. A voter's weight is one over one plus the positive correlations with other voters
+    that remain within the two classes.
     """
     counts, voters = counts.astype(float), votes.shape[1]
-    on_toxic, on_clean, weight = np.full(voters, 0.5), np.full(voters, 0.02), np.full(voters, 1 / voters ** 0.5)
-    on_toxic[0], weight[0] = 0.95, 1  # the given label says which of the two classes is the toxic one
+    prior = labelled.sum() / counts.sum()
+    on_toxic, on_clean = (np.clip((n @ votes + 0.5) / (n.sum() + 1), 1e-3, 1 - 1e-3) for n in (labelled, counts - labelled))
+    weight = np.full(voters, 1 / voters ** 0.5)
     posterior = np.zeros(len(votes))
     for _ in range(rounds):
         odds = math.log(prior / (1 - prior)) + (weight * np.where(votes, np.log(on_toxic / on_clean),
@@ -122,22 +127,37 @@ def label_model(votes: np.ndarray, counts: np.ndarray, prior: float, rounds: int
     return posterior, on_toxic, on_clean, weight
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = 6000,
-        lexicon_size: int = 400) -> ToxicityModel:
+def _drawn(docs: DataFrame, labels: DataFrame | None, text: str, label: str, id_col: str, limit: int) -> tuple[DataFrame, dict]:
+    """A sample of distinct labelled texts as (text, toxic), and how many there are of each label.
+
+    Labels are joined with hashes of the texts, so only the texts of the sample are ever moved.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"),
+                       *([F.col(label).alias("toxic")] if labels is None else []))
+    marks = rows.filter("text IS NOT NULL").drop("text")
+    if labels is not None:
+        marks = marks.join(labels.select(F.col(id_col).alias("id"), F.col(label).alias("toxic")), "id")
+    marks = marks.select("hash", F.col("toxic").cast("int").alias("toxic")).filter("toxic IN (0, 1)").distinct().persist()
+    sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    share = {1: bounded_share(sizes.get(1, 0), limit // 3), 0: bounded_share(sizes.get(0, 0), limit * 2 // 3)}
+    drawn = marks.filter(unit_hash(F.col("hash")) < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).collect()
+    marks.unpersist()
+    drawn = docs.sparkSession.createDataFrame([tuple(r) for r in drawn], "hash long, toxic int")  # about ``limit`` rows
+    return rows.select("text", "hash").join(F.broadcast(drawn), "hash").select("text", "toxic").distinct(), sizes
+
+
+def fit(docs: DataFrame, labels: DataFrame | None = None, text: str = "text", label: str = "toxic", id_col: str = "doc_id",
+        sample_rows: int = 6000, lexicon_size: int = 400) -> ToxicityModel:
     """Learn from rows with a text and a label of 0 or 1; rows with NULLs are left out.
 
-    ``sample_rows`` bounds the training sample, a third of which at most is toxic; copies of a text with the same label
-    count once. The labels serve to draw the
-    lexicons, and the given label is one more voter, whose errors the label model estimates like the others'. Without a toxic row only the neutral starting model is returned.
+    The labels are a column of ``docs``, or of ``labels``, which shares its ids. ``sample_rows`` bounds the training
+    sample, a third of which at most is toxic; copies of a text with the same label count once. The labels serve to draw
+    the lexicons and to calibrate the voters. Without a toxic row only the neutral starting model is returned.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).filter(
-        "text IS NOT NULL AND toxic IN (0, 1)").withColumn("draw", unit_hash(F.col("text")))
-    sizes = distinct_texts(rows, "toxic")
+    sample, sizes = _drawn(docs, labels, text, label, id_col, sample_rows)
     if not sizes.get(1) or not sizes.get(0):
         return ToxicityModel()
-    share = {1: bounded_share(sizes[1], sample_rows // 3), 0: bounded_share(sizes[0], sample_rows * 2 // 3)}
-    sample = rows.filter(F.col("draw") < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).select(
-        "text", "toxic").distinct().persist()
+    sample = sample.persist()
     kept = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     clean, toxic = kept.get(0, 0), kept.get(1, 0)
     if not clean or not toxic:
@@ -146,30 +166,30 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_ro
     lexicon = _lexicon(sample, (clean, toxic), lexicon_size)
     names = list(lexicon)
     place = {f: i for i, f in enumerate(names)}
-    # The lexicons: whole words, beginnings and shared beginnings, each split into a clear and a weaker half.
-    middle = float(np.median(list(lexicon.values()) or [0]))
-    kinds = [("words" if f.endswith(" ") else "shared beginnings" if f.endswith("+") else "beginnings")
-             + (", clear" if lexicon[f] >= middle else ", weaker") for f in names]
+    # The lexicons: whole words, beginnings and shared beginnings, each dealt out to several voters by strength, so that
+    # a text with two signs usually gets two votes.
+    kinds = [f"{'words' if f.endswith(' ') else 'shared beginnings' if f.endswith('+') else 'beginnings'} {i % LEXICONS + 1}"
+             for i, f in enumerate(names)]
     lexicons = sorted(set(kinds))
 
     def vote(batch: pa.RecordBatch) -> dict:
         votes, features = [], []
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+        for text in batch["text"].to_pylist():
             found, patterns = read(text)
             hits = [place[f] for f in found & place.keys()]
             own = {kinds[i] for i in hits}
-            votes.append([toxic == 1] + [k in own for k in lexicons] + patterns)
+            votes.append([k in own for k in lexicons] + patterns)
             x = np.zeros(len(names) + len(patterns))
             x[hits] = 1
             x[len(names):] = patterns
             features.append(x)
-        return {"votes": pa.array(votes, pa.list_(pa.bool_())), "x": pa.array(features, pa.list_(pa.float64()))}
+        return {"votes": pa.array(votes, pa.list_(pa.bool_())), "x": pa.array(features, pa.list_(pa.float64())), "toxic": batch["toxic"]}
 
-    voted = map_slices(sample, vote, "votes array<boolean>, x array<double>").coalesce(4).persist()
-    patterns = voted.groupBy("votes").count().orderBy("votes").collect()  # at most one for each combination of votes
+    voted = map_slices(sample, vote, "votes array<boolean>, x array<double>, toxic int").coalesce(4).persist()
+    patterns = voted.groupBy("votes").agg(F.count("*").alias("count"), F.sum("toxic").alias("toxic")).orderBy("votes").collect()  # at most one for each combination of votes
     votes = np.array([r["votes"] for r in patterns], dtype=float)
-    posterior, on_toxic, on_clean, weight = label_model(votes, np.array([r["count"] for r in patterns]),
-                                                        toxic / (clean + toxic))
+    posterior, on_toxic, on_clean, weight = label_model(votes, *(
+        np.array([r[c] for r in patterns]) for c in ("count", "toxic")))
     labels = sample.sparkSession.createDataFrame(
         [(r["votes"], float(y), float(w)) for r, p in zip(patterns, posterior, strict=True)
          for y, w in ((1, p), (0, 1 - p))
@@ -182,7 +202,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_ro
     moved = math.log(sizes[1] / sizes[0]) - math.log(toxic / clean)
     weights = dict(zip([*names, *(f"/{p}" for p in PATTERNS)], map(float, fitted.coefficients.toArray()), strict=True))
     return ToxicityModel(weights, float(fitted.intercept) + moved, {
-        v: (float(a), float(b), float(c)) for v, a, b, c in zip(["given label", *lexicons, *PATTERNS], on_toxic, on_clean, weight, strict=True)})
+        v: (float(a), float(b), float(c)) for v, a, b, c in zip([*lexicons, *PATTERNS], on_toxic, on_clean, weight, strict=True)})
 
 
 def probability(text: str | None, model: ToxicityModel) -> float:
