@@ -31,7 +31,7 @@ from marketlake.llm.token_counts import byte_symbols
 
 #: A blank after a word, with more text behind it.
 WORD_BREAK = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-PACK_ROWS = 1000
+PACK_ROWS = 400
 #: Links of a group from which on its distinct ids are paired instead of its tokens.
 LARGE_GROUP = 4096
 STATISTICS = ["n_a", "n_b", "n_groups", "n_links"]
