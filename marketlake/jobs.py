@@ -345,10 +345,6 @@ def stream_batch_event_agreement(spark: SparkSession, data_dir: str) -> DataFram
 
 # -- loads ------------------------------------------------------------------------
 
-class HeaderDrift(RuntimeError):
-    """A source file's columns differ from its contract; its load is stopped."""
-
-
 def landed_sources(spark: SparkSession, data_dir: str, names=None) -> dict:
     """Landed source tables with the SHA-256 of each file, after a header check.
 
@@ -356,7 +352,7 @@ def landed_sources(spark: SparkSession, data_dir: str, names=None) -> dict:
     drift stops the load before anything is written.
     """
     from marketlake.sources.contracts import SOURCES
-    from marketlake.sources.files import contracts_frame, file_manifest, header_report
+    from marketlake.sources.files import contracts_frame, header_report, source_checksum, stop_on_drift
     from marketlake.sources.loader import Landed
     from marketlake.sources.tables import read_source, source_path
     apply_settings(spark)
@@ -365,12 +361,8 @@ def landed_sources(spark: SparkSession, data_dir: str, names=None) -> dict:
     headers = spark.createDataFrame(
         [(n, f"{n}.parquet", spark.read.parquet(p).columns) for n, p in zip(names, paths)],
         "source string, file_name string, names array<string>")
-    bad = header_report(headers, contracts_frame(spark, names)).where(~F.col("ok")).collect()
-    if bad:
-        raise HeaderDrift("; ".join(f"{r['file_name']}: missing {r['missing']}, unexpected {r['unexpected']}, "
-                                    f"reordered {r['reordered']}" for r in bad))
-    sums = {r["file_name"]: r["sha256"] for r in file_manifest(spark, paths).select("file_name", "sha256").collect()}
-    return {n: Landed(read_source(spark, data_dir, n), sums.get(f"{n}.parquet")) for n in names}
+    stop_on_drift(header_report(headers, contracts_frame(spark, names)))
+    return {n: Landed(read_source(spark, data_dir, n), source_checksum(spark, p)) for n, p in zip(names, paths, strict=True)}
 
 
 def purchase_span(spark: SparkSession, data_dir: str):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -197,3 +198,23 @@ def refresh_lookups(spark: SparkSession, landed: dict[str, Landed], raw_root: st
     names = [r for r in LOOKUP_SOURCES]
     return read_audit(spark, root).where((F.col("loaded_at") == stamp) & F.col("table_name").isin(*names)).select(
         "table_name", "batch_id", "rows_loaded", "source_sha256")
+
+
+def load_all(spark: SparkSession, landed: dict[str, Landed], raw_root: str) -> None:
+    """Refresh the lookups and load all months with purchases. A second load of the same files changes no raw row."""
+    refresh_lookups(spark, landed, raw_root)
+    orders = landed["market_orders"].df
+    first, last = orders.select(purchase_time(orders).alias("t")).agg(F.min("t"), F.max("t")).first()
+    if first:
+        backfill_monthly(spark, landed, raw_root, first, last + dt.timedelta(seconds=1))
+
+
+def profile_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+    """(table_name, column_name, row_count, non_null, characters) of every source column in the raw tables."""
+    def profile(name: str) -> DataFrame:
+        columns = SOURCES[name].names
+        sums = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.count("*").alias("row_count"),
+                         F.count(c).alias("non_null"), F.coalesce(F.sum(F.length(c)), F.lit(0)).alias("characters")) for c in columns]
+        return read_raw_table(spark, raw_root, name).agg(F.array(*sums).alias("columns")).select(F.inline("columns"))
+
+    return reduce(DataFrame.unionByName, [profile(name) for name in SOURCES])

@@ -133,3 +133,43 @@ def test_lookup_refresh_skips_unchanged(spark, scratch):
     lk["sellers"] = Landed(tiny.frame(spark, "sellers", []), "changed")
     assert [r["table_name"] for r in refresh_lookups(spark, lk, root).collect()] == ["sellers"]
     assert read_raw_table(spark, root, "products").count() == 2
+
+
+def test_quoted_csv_is_split_at_record_ends(spark, scratch):
+    """Small blocks, a byte-order mark and several files change nothing, and a second load changes no raw row."""
+    import tiny
+    from marketlake.sources.contracts import SOURCES
+    from marketlake.sources.files import landed_csv, read_raw_csv
+    from marketlake.sources.loader import load_all, profile_raw, read_audit
+    texts = ["plain", 'a "quoted" word', "two\nlines", "\r\n\n", 'ends with "\n', ' \tblank ', "comma, and \\", None, '"\n"\n"', "é🎉"]
+    rows = [(f"r{i}", f"o{i % 50}", "5", None, texts[i % len(texts)], "2021-01-02 00:00:00", None) for i in range(600)]
+    field = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"' if set(v) & set(',"\n\r') else v
+    written = [",".join(map(field, row)) + "\n" for row in rows]
+    header, folder = ",".join(SOURCES["order_reviews"].names) + "\n", f"{scratch}/order_reviews"
+    os.makedirs(folder)
+    for name, part, mark in (("a.csv", written[:350], "﻿"), ("b.csv", written[350:], "")):
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(mark + header + "".join(part))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "999")
+    try:
+        read = read_raw_csv(spark, folder, SOURCES["order_reviews"])
+        assert sorted(map(tuple, read.collect()), key=str) == sorted(rows, key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+    paths = {"order_reviews": folder}
+    orders = [tiny.order(f"o{i}", f"2021-0{i % 3 + 1}-05 10:00:00") for i in range(40)]
+    for name in SOURCES:
+        if name not in paths:
+            paths[name] = f"{scratch}/{name}"
+            tiny.frame(spark, name, orders if name == "market_orders" else []).repartition(2).write.option("header", True).csv(paths[name])
+    found = []
+    for _ in range(2):
+        load_all(spark, landed_csv(spark, paths), f"{scratch}/raw")
+        found.append({(r["table_name"], r["column_name"]): tuple(r)[2:] for r in profile_raw(spark, f"{scratch}/raw").collect()})
+    kept = [r[4] for r in rows if int(r[1][1:]) < 40]
+    assert found[0] == found[1]
+    assert found[0]["order_reviews", "review_comment_message"] == (
+        len(kept), sum(t is not None for t in kept), sum(len(t or "") for t in kept))
+    assert read_audit(spark, f"{scratch}/raw").where("table_name = 'products'").count() == 1
