@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans import analyses, quality, suite
+from marketlake.plans import analyses, quality, risk, staging, suite, timelines
 from marketlake.plans.warehouse import Warehouse
 from marketlake.session import apply_settings, new_work_dir
 
@@ -75,6 +75,33 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.customer_cohort_retention(warehouse(spark, data_dir).order_fact)
 
 
+def low_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pairs that mark bad reviews in each category."""
+    w = warehouse(spark, data_dir)
+    reviews = staging.latest_review_per_order(w.raw["order_reviews"], keep=("review_comment_message",))
+    return analyses.low_review_terms(reviews, w.staged_order_items, w.staged_products)
+
+
+def daily_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and overdue orders per stage at the end of each day."""
+    w = warehouse(spark, data_dir)
+    return timelines.daily_open_orders(w.staged_orders, w.order_item_totals)
+
+
+def seller_history_at_purchase(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """The recent record of each order's sellers, as known when it was placed."""
+    w = warehouse(spark, data_dir)
+    return timelines.seller_history_at_purchase(w.staged_orders, w.staged_order_items, w.raw["order_reviews"], days)
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each order of the last three months is to miss its promised date."""
+    w = warehouse(spark, data_dir)
+    known = risk.known_at_purchase(w.staged_orders, w.staged_order_items, w.staged_customers, w.staged_products, w.seller_dim,
+                                   w.zip_centroids)
+    return risk.late_delivery_risk(known, w.staged_orders)
+
+
 def staged_order_items_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order lines without the lineage columns."""
     return warehouse(spark, data_dir).staged_order_items.drop("_batch_id", "_loaded_at")

@@ -74,9 +74,11 @@ def stage_payments(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_review_per_order(raw: DataFrame) -> DataFrame:
+def latest_review_per_order(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One review per order: latest answer time (NULLs last), ties to the smallest review id.
 
+    ``keep`` names raw columns, such as the comment, that stay as they are.
+
     Done as a partial aggregation (``min`` of an ordering struct) so a hot
     order key is combined map-side instead of sorted in one task.
     """
@@ -86,12 +88,13 @@ def latest_review_per_order(raw: DataFrame) -> DataFrame:
         to_int("review_score").alias("review_score"),
         to_timestamp("review_creation_date").alias("review_created_at"),
         to_timestamp("review_answer_timestamp").alias("review_answered_at"),
+        *keep,
     )
     return first_per_key(
         typed,
         key=["order_id"],
         order=[("review_answered_at", "desc"), ("review_id", "asc")],
-    ).select("review_id", "order_id", "review_score", "review_created_at", "review_answered_at")
+    ).select("review_id", "order_id", "review_score", "review_created_at", "review_answered_at", *keep)
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:
