@@ -330,6 +330,17 @@ def overdue_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.overdue_open_orders(store.stages(), w.staged_orders)
 
 
+def stalled_purchase_alerts(spark: SparkSession, data_dir: str, hours: int = 48) -> DataFrame:
+    """Purchases that got no further within ``hours``, by the order stream read to its end."""
+    from marketlake.streaming.runner import drain_purchase_alerts
+    from marketlake.streaming.store import StreamStore
+    apply_settings(spark)
+    work = new_work_dir(spark, "alerts")
+    store = StreamStore(spark, f"{work}/tables")
+    drain_purchase_alerts(message_stream(spark, data_dir), store, f"{work}/checkpoints", hours)
+    return store.alerts()
+
+
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress of two runs over the same checkpoints: the second finds no new data."""
     from marketlake.streaming.runner import progress_rows, run_order_streams

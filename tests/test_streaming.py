@@ -226,3 +226,38 @@ def test_stages_and_progress_survive_restarts(spark, runs, scratch):
         ("a", "shipped", today - dt.timedelta(days=1)), ("b", "shipped", today), ("c", "shipped", T0), ("d", "canceled", T0),
         ("e", "approved", None)], "order_id string, order_status string, estimated_delivery_at timestamp_ntz")
     assert [(r["order_id"], r["days_overdue"]) for r in overdue_open_orders(stages, orders).collect()] == [("a", 1)]
+
+
+def stalled_by_hand(events, hours):
+    """Alerted orders from all distinct valid events."""
+    present, found = max(e["event_time"] for e in events), {}
+    for order in {e["order_id"] for e in events}:
+        theirs = [e for e in events if e["order_id"] == order]
+        bought = [e for e in theirs if e["event_type"] == "order_purchased"]
+        if bought:
+            first = min(bought, key=lambda e: (e["event_time"], e["event_id"]))
+            due = first["event_time"] + dt.timedelta(hours=hours)
+            later = min((e["event_time"] for e in theirs if e["event_type"] != "order_purchased"), default=None)
+            if due < present and (later is None or later > due):
+                found[order] = (first["event_time"], due, (first["items_value"] or 0) + (first["freight_value"] or 0), later)
+    return found
+
+
+@pytest.mark.parametrize("hours", [1, 48])
+def test_stalled_purchases_whatever_the_order_of_arrival(spark, scratch, hours):
+    from marketlake.streaming.runner import drain_purchase_alerts
+    start = [(1000 + i, T0, v) for i, v in enumerate([
+        msg("silent", "order_purchased", T0), msg("slow", "order_purchased", T0 + dt.timedelta(days=1), items_value=3),
+        msg("slow", "order_shipped", T0 + dt.timedelta(days=5)), msg("unbought", "order_shipped", T0)])]
+    rows = [(n, t.replace(tzinfo=dt.timezone.utc), v) for n, t, v in messages() + start]
+    third = len(rows) // 3
+    events = parse_messages(spark.createDataFrame(rows, SCHEMA)).where("reject_reason IS NULL").drop("msg_offset", "arrival_ts").distinct().collect()
+    for name, parts in {"in order": [rows[:third], rows[third:2 * third], rows[2 * third:]], "backwards": [rows[2 * third:], rows[third:2 * third], rows[:third]]}.items():
+        root, store = f"{scratch}/{name}", None
+        for part in parts:  # each part is a run of its own that goes on where the last one stopped
+            spark.createDataFrame(part, SCHEMA).write.mode("append").parquet(f"{root}/in")
+            store = StreamStore(spark, f"{root}/tables")
+            drain_purchase_alerts(read_message_files(spark, f"{root}/in"), store, f"{root}/ckpt", hours)
+        found = {r["order_id"]: tuple(r)[1:] for r in store.alerts().collect()}
+        assert found == stalled_by_hand(events, hours) and {"silent", "slow"} <= set(found)
+        assert store.read("purchase_alerts").select("batch_id").distinct().count() > 1
