@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import discard, stored
@@ -28,11 +28,13 @@ def components(links: DataFrame) -> DataFrame:
         least = _smallest(large)
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             least.select("a", F.col("least").alias("b")))
-        links = stored(small.filter("a != b").distinct(), "components")
+        seen = Observation()
+        links = stored(small.filter("a != b").distinct().observe(
+            seen, F.count("*").alias("links"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), "components")
         if last is not None:
             discard(last)
         last = links
-        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        before, state = state, seen.get
         if state == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("root")).union(
                 links.select("b", "b").distinct())

@@ -15,6 +15,8 @@ no shingle repeats in a text, it equals the plain Jaccard index of the two sets
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,10 +24,13 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.batches import discard, map_slices, stored
 from marketlake.llm.components import components
+from marketlake.session import shuffled_joins
 
 SHINGLE_WORDS = 5
 #: 28 bands of 5 registers miss a pair of similarity 0.8 once in 70,000 times.
 BANDS, BAND_SIZE = 28, 5
+#: Numbers that hold one byte of each register.
+MARKS = -(-BANDS * BAND_SIZE // 8)
 #: Pairs of one leader that are compared in one place.
 PAIRS_PER_COPY = 500
 GOLDEN, MIX_A, MIX_B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -65,17 +70,22 @@ def prob_min_hash(text: np.ndarray, value: np.ndarray, weight: np.ndarray, texts
     arrival, holder = np.full(texts * registers, np.inf), np.zeros(texts * registers, np.uint64)
     time, turn = np.zeros(len(value)), 0
     while len(value):
-        turn += 1
-        draw = mixed(value + np.uint64(turn * int(GOLDEN) % 2**64))
-        time = time - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / weight
+        # A text of few shingles needs many arrivals of each, so the fewer shingles are left, the more arrivals are drawn at once.
+        turns = np.arange(turn + 1, turn + 1 + min(max(texts * registers // len(value) // 4, 1), registers), dtype=np.uint64)
+        turn += len(turns)
+        draw = mixed(value + (turns * GOLDEN)[:, None])
+        gaps = np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / weight
+        times = np.cumsum(np.vstack([time, -gaps]), axis=0)[1:]
         latest = arrival.reshape(texts, registers).max(axis=1)
-        alive = time < latest[text]
-        text, value, weight, time, draw = (x[alive] for x in (text, value, weight, time, draw))
-        register = text * registers + (mixed(draw + GOLDEN) % np.uint64(registers)).astype(np.int64)
-        earlier = np.flatnonzero(time < arrival[register])
-        earlier = earlier[np.argsort(-time[earlier], kind="stable")]  # the earliest arrival is written last
-        arrival[register[earlier]] = time[earlier]
-        holder[register[earlier]] = value[earlier]
+        row, column = np.nonzero(times < latest[text])
+        at, draw = times[row, column], draw[row, column]
+        register = text[column] * registers + (mixed(draw + GOLDEN) % np.uint64(registers)).astype(np.int64)
+        earlier = np.flatnonzero(at < arrival[register])
+        earlier = earlier[np.argsort(-at[earlier], kind="stable")]  # the earliest arrival is written last
+        arrival[register[earlier]] = at[earlier]
+        holder[register[earlier]] = value[column[earlier]]
+        alive = times[-1] < latest[text]
+        text, value, weight, time = text[alive], value[alive], weight[alive], times[-1][alive]
     return holder.reshape(texts, registers)
 
 
@@ -107,7 +117,7 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def sketches(docs: DataFrame) -> DataFrame:
     """(id, text, copies_1, copies_2, bands, marks) for rows (id, text, words): two hashes of the words, one key per band,
-    and one byte of each register."""
+    and one byte of each register, eight of them in a number."""
     def work(batch: pa.RecordBatch) -> dict:
         words, lengths = _flat(batch["words"])
         held = prob_min_hash(*weighted_shingles(words, lengths), len(lengths), BANDS * BAND_SIZE)
@@ -117,14 +127,16 @@ def sketches(docs: DataFrame) -> DataFrame:
         counts = np.where(lengths > 0, BANDS, 0)
         offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
         bands = pa.ListArray.from_arrays(offsets, pa.array(keys[lengths > 0].ravel().view(np.int64)))
-        marks = pa.FixedSizeListArray.from_arrays(pa.array(held.ravel().astype(np.uint8).view(np.int8)), BANDS * BAND_SIZE)
+        low = np.zeros((len(lengths), 8 * MARKS), np.uint8)
+        low[:, :BANDS * BAND_SIZE] = held.astype(np.uint8)
+        marks = pa.FixedSizeListArray.from_arrays(pa.array(low.view(np.int64).ravel()), MARKS)
         return {c: batch[c] for c in ("id", "text", "copies_1", "copies_2")} | {
-            "bands": bands, "marks": marks.cast(pa.list_(pa.int8()))}
+            "bands": bands, "marks": marks.cast(pa.list_(pa.int64()))}
 
     rows = docs.select("id", "text", F.xxhash64("words").alias("copies_1"),
                        F.xxhash64(F.lit("second"), "words").alias("copies_2"), "words")
     kind = docs.schema["id"].dataType.simpleString()
-    return map_slices(rows, work, f"id {kind}, text long, copies_1 long, copies_2 long, bands array<long>, marks array<tinyint>")
+    return map_slices(rows, work, f"id {kind}, text long, copies_1 long, copies_2 long, bands array<long>, marks array<long>")
 
 
 def compared(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -188,8 +200,14 @@ def registers_agree(threshold: float) -> Column:
     """
     registers = BANDS * BAND_SIZE
     least = threshold * registers - 5 * (registers * threshold * (1 - threshold)) ** 0.5
-    equal = F.zip_with("marks", "l_marks", lambda a, b: (a == b).cast("int"))
-    return F.aggregate(equal, F.lit(0), lambda total, one: total + one) >= least
+
+    def unequal_bytes(i: int) -> Column:
+        bits = F.col("marks")[i].bitwiseXOR(F.col("l_marks")[i])
+        for step in (4, 2, 1):  # gathers the bits of each byte in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+
+    return registers - reduce(Column.__add__, map(unequal_bytes, range(MARKS))) >= least
 
 
 def find_classes(members: DataFrame, sketched: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
@@ -199,13 +217,15 @@ def find_classes(members: DataFrame, sketched: DataFrame, words: DataFrame, thre
     The first leader of a bucket is the member with the smallest own share, which copies of one text have in common
     most. Texts of one class need no more comparisons with each other. So the next leaders are members outside the
     bucket's largest class: one more, then 16 times as many in each round, until each has met all members of other
-    classes or joined the largest.
+    classes or joined the largest. All of them lead at once as soon as they are no more than the next round's leaders.
     """
     classes, last, leaders = None, None, 1
     attributes = ["id", "own", "shingles", "even", "root"]
     members = members.withColumn("root", F.col("id")).withColumn("open", F.lit(True))
     while True:
         part = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
+        if classes is not None:
+            part = F.when(F.col("others") <= 16 * leaders, F.xxhash64("id")).otherwise(part)
         heads = members.filter("open").groupBy("key", part).agg(
             F.min(F.struct("own", *[c for c in attributes if c != "own"])).alias("head")).select(
             "key", *[F.col(f"head.{c}").alias(f"l_{c}") for c in attributes])
@@ -218,8 +238,8 @@ def find_classes(members: DataFrame, sketched: DataFrame, words: DataFrame, thre
             members = members.join(heads.select("key", F.col("l_id").alias("id"), F.lit(True).alias("leads")), ["key", "id"], "left")
             # Of two leaders of one bucket, the larger id is the member that meets the other.
             unknown &= F.col("leads").isNull() | (F.col("id") > F.col("l_id"))
-            unknown &= (F.col("key") == F.array_min(F.array_intersect("bands", "l_keys"))) & registers_agree(threshold)
-        pairs = members.join(led, "key").filter(unknown).select("id", F.col("l_id").alias("leader")).distinct()
+            unknown &= registers_agree(threshold) & (F.col("key") == F.array_min(F.array_intersect("bands", "l_keys")))
+        pairs = stored(members.join(led, "key").filter(unknown).select("id", F.col("l_id").alias("leader")).distinct(), "pairs")
         tested = stored(compared(pairs, words), "compared-pairs")
         links = tested.filter(F.col("alike") >= threshold).select(F.col("id").alias("a"), F.col("leader").alias("b"))
         first_round = classes is None
@@ -227,15 +247,15 @@ def find_classes(members: DataFrame, sketched: DataFrame, words: DataFrame, thre
             classes = components(links)
         elif not links.isEmpty():
             classes = components(links.union(classes.select("id", "root")))
-        members = members.drop("root", "open", "leads").join(heads.select("key", F.col("l_id").alias("id")), ["key", "id"], "left_anti")
+        members = members.drop("root", "open", "leads", "others").join(heads.select("key", F.col("l_id").alias("id")), ["key", "id"], "left_anti")
         members = members.join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
         largest = members.groupBy("key", "root").count().groupBy("key").agg(
-            F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
-        members = members.join(largest, "key").withColumn("open", F.col("root") != F.col("largest.root")).drop("largest", "classes")
+            F.max(F.struct("count", "root")).alias("largest"), (F.sum("count") - F.max("count")).alias("others")).filter("others > 0")
+        members = members.join(largest, "key").withColumn("open", F.col("root") != F.col("largest.root")).drop("largest")
         if first_round:
             members = members.join(sketched, "id")
         members = stored(members, "bucket-members")
-        discard(tested, *([] if last is None else [last]))  # this round's members hold all that the next needs
+        discard(pairs, tested, *([] if last is None else [last]))  # this round's members hold all that the next needs
         last = members
         if members.isEmpty():
             return classes
@@ -262,7 +282,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, text: str =
     words = stored(rows.join(buckets.select("id", "text").distinct(), ["id", "text"], "left_semi").select(
         node().alias("id"), "words").dropDuplicates(["id"]), "candidate-words")
     linkable = stored(own_shares(words).filter(F.col("own") <= 1 - threshold + 1e-9), "own-shares")
-    classes = find_classes(members.join(linkable, "id"), first.select(node().alias("id"), "bands", "marks"), words, threshold).select(
+    with shuffled_joins(docs.sparkSession):  # the many small tables of all rounds would add up in the driver
+        classes = find_classes(members.join(linkable, "id"), first.select(node().alias("id"), "bands", "marks"), words, threshold)
+    classes = classes.select(
         F.col("id.id").alias("id"), F.col("id.text").alias("text"), F.col("root.id").alias("root"))
     named = first.join(classes, ["id", "text"], "left").select(
         "copies_1", "copies_2", F.coalesce("root", "id").alias("class_id"))

@@ -226,3 +226,27 @@ def test_shards_are_even_and_stable(spark):
     assert placed.filter("doc_id = 900").select("shard").distinct().count() == 1
     with pytest.raises(ValueError):
         sharding.fill_table(names, 1000)
+
+
+def test_few_members_outside_the_largest_class_are_compared_in_one_round(spark, monkeypatch):
+    made, written = [], near_dedup.stored
+
+    def stored(df, purpose):
+        made.append((purpose, written(df, purpose)))
+        if purpose == "compared-pairs":
+            pairs.extend((r["id"], r["leader"]) for r in made[-1][1].collect())
+        return made[-1][1]
+
+    pairs = []
+    monkeypatch.setattr(near_dedup, "stored", stored)
+    # Twelve texts share a bucket, and only 10 and 11 are alike.
+    texts = [(i, [100 * min(i, 10) + k for k in range(50)]) for i in range(12)]
+    words = spark.createDataFrame(texts, "id long, words array<long>")
+    members = words.select(F.lit(7).cast("long").alias("key"), "id", F.col("id").cast("double").alias("own"),
+                           F.lit(46).alias("shingles"), F.lit(False).alias("even"))
+    same = F.array_repeat(F.lit(0).cast("long"), near_dedup.MARKS)
+    sketched = words.select("id", F.array(F.lit(7).cast("long")).alias("bands"), same.alias("marks"))
+    classes = near_dedup.find_classes(members, sketched, words, 0.8)
+    assert sorted(map(tuple, classes.collect())) == [(10, 10), (11, 10)]
+    assert sorted(tuple(sorted(p)) for p in pairs) == list(combinations(range(12), 2))
+    assert [purpose for purpose, _ in made].count("bucket-members") == 2
