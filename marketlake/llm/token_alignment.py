@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -32,6 +33,8 @@ from marketlake.llm.token_counts import byte_symbols
 #: A blank after a word, with more text behind it.
 WORD_BREAK = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 PACK_ROWS = 400
+#: Distinct words of a pack that are encoded and aligned at once, which bounds the memory that their tokens take.
+WORDS_AT_ONCE = 5000
 #: Links of a group from which on its distinct ids are paired instead of its tokens.
 LARGE_GROUP = 4096
 STATISTICS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -94,7 +97,7 @@ class Side:
 
     def fits(self, ids: np.ndarray, counts: np.ndarray, words: list[bytes]) -> np.ndarray:
         """Whether the tokens of each word give its bytes."""
-        ends, at = np.cumsum(counts), np.array([len(w) for w in words])
+        ends, at = np.cumsum(counts), np.array([len(w) for w in words], np.int64)
         total = np.append(0, np.cumsum(self.size[ids]))
         fine = total[ends] - total[ends - counts] == at
         same = np.repeat(fine, counts)
@@ -113,6 +116,7 @@ class Aligner:
         spec = json.loads(byte_vocabulary)
         if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("the first vocabulary must be byte-level, without normalisation")
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks keep all cores busy already
         self.first = Tokenizer.from_str(byte_vocabulary.decode())
         self.first.encode_special_tokens = True
         value, content = {c: i for i, c in enumerate(byte_symbols())}, [b""] * self.first.get_vocab_size()
@@ -168,7 +172,11 @@ class Aligner:
         """The columns of a pack: statistics of each text, and its links as numbers of the pack's distinct pairs."""
         number: dict[str, int] = {}
         own = [[number.setdefault(w, len(number)) for w in WORD_BREAK.split(t)] if t else [] for t in texts]
-        statistics, written, ends, pairs, linked_times = self.align_words([*number])
+        names = [*number]
+        parts = [self.align_words(names[i:i + WORDS_AT_ONCE]) for i in range(0, len(names) or 1, WORDS_AT_ONCE)]
+        statistics, pairs, linked_times = (np.concatenate([p[i] for p in parts]) for i in (0, 3, 4))
+        written = [*chain.from_iterable(p[1] for p in parts)]
+        ends = np.append(0, np.cumsum(np.concatenate([np.diff(p[2]) for p in parts])))
         text = np.repeat(np.arange(len(texts)), [len(w) for w in own])
         used, times = np.unique(text * len(number) + np.fromiter(chain.from_iterable(own), np.int64, len(text)), return_counts=True)
         text, word = np.divmod(used, len(number) or 1)

@@ -157,3 +157,19 @@ def test_large_groups_count_like_small_ones(monkeypatch):
             count[int(group), int(pair)] += int(times)
         monkeypatch.setattr(token_alignment, "LARGE_GROUP", 2)
     assert counts[0] == counts[1] and counts[0].total() == 13
+
+
+def test_packs_are_aligned_in_bounded_pieces(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    contents = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(f"{folder}/{name}", "rb") as file:
+            contents.append(file.read())
+    aligner = token_alignment.Aligner(*contents)
+    texts = ["one two three four two", None, "five unbelievable six one", "", "tokenization"]
+    whole, sizes, align_words = aligner.align(texts), [], aligner.align_words
+    monkeypatch.setattr(token_alignment, "WORDS_AT_ONCE", 3)
+    monkeypatch.setattr(aligner, "align_words", lambda words: sizes.append(len(words)) or align_words(words))
+    pieces = aligner.align(texts)
+    assert sizes == [3, 3, 2] and all(np.array_equal(whole[c], pieces[c]) for c in whole)
+    assert aligner.align([None, ""])["groups"] == ["", ""]  # nothing to align in the whole pack
