@@ -3,7 +3,7 @@
 The tokens of both tokenizers end at byte offsets of a text. Offsets where both end are shared cuts. They are found by
 divide and conquer: bisect for a cut near the middle, then go on with both halves. An interval without a cut is one
 group, and its tokens are linked. No token of either vocabulary crosses the blank before a word, so words are aligned
-separately, and each distinct word of a pack of documents once. All words of a pack are halved together.
+separately, and each distinct word of a pack of documents once at most. All new words of a pack are halved together.
 
 Links are counted over the whole collection: a pair of token ids counts the documents that hold it linked. A pack sends
 its distinct pairs, and gets their counts back.
@@ -15,8 +15,9 @@ import hashlib
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ WORD_BREAK = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 PACK_ROWS = 400
 #: Distinct words of a pack that are encoded and aligned at once, which bounds the memory that their tokens take.
 WORDS_AT_ONCE = 5000
+#: Aligned words that a task keeps for its next packs. Beyond that, it forgets those that came in one pack only.
+KNOWN_WORDS = 200_000
 #: Links of a group from which on its distinct ids are paired instead of its tokens.
 LARGE_GROUP = 4096
 STATISTICS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -88,6 +91,12 @@ def linked(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray)
     return group[order], pair[order], times[order]
 
 
+def spans(ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all items of the chosen runs, one run after the other, and the runs' sizes; run i is ends[i]:ends[i + 1]."""
+    sizes = ends[chosen + 1] - ends[chosen]
+    return np.repeat(ends[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+
 class Side:
     """One vocabulary: the bytes of its tokens, and their ids as text after each separator."""
 
@@ -168,25 +177,23 @@ class Aligner:
         written = ["".join(text[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
         return np.stack([n_a, n_b, n_groups, n_links, ~fine], axis=1), written, ends, pair, times
 
-    def align(self, texts: list[str | None]) -> dict:
-        """The columns of a pack: statistics of each text, and its links as numbers of the pack's distinct pairs."""
-        number: dict[str, int] = {}
-        own = [[number.setdefault(w, len(number)) for w in WORD_BREAK.split(t)] if t else [] for t in texts]
-        names = [*number]
-        parts = [self.align_words(names[i:i + WORDS_AT_ONCE]) for i in range(0, len(names) or 1, WORDS_AT_ONCE)]
-        statistics, pairs, linked_times = (np.concatenate([p[i] for p in parts]) for i in (0, 3, 4))
-        written = [*chain.from_iterable(p[1] for p in parts)]
-        ends = np.append(0, np.cumsum(np.concatenate([np.diff(p[2]) for p in parts])))
+    def align(self, texts: list[str | None], known: KnownWords | None = None) -> dict:
+        """The columns of a pack: statistics of each text, and its links as numbers of the pack's distinct pairs.
+
+        Words that are ``known`` from earlier packs are not aligned again.
+        """
+        known = known or KnownWords(self)
+        own = known.numbered(texts)
+        statistics, written, ends, pairs, linked_times = known.aligned
         text = np.repeat(np.arange(len(texts)), [len(w) for w in own])
-        used, times = np.unique(text * len(number) + np.fromiter(chain.from_iterable(own), np.int64, len(text)), return_counts=True)
-        text, word = np.divmod(used, len(number) or 1)
+        used, times = np.unique(text * len(written) + np.fromiter(chain.from_iterable(own), np.int64, len(text)), return_counts=True)
+        text, word = np.divmod(used, len(written) or 1)
         sums = np.zeros((len(texts), 5), np.int64)
         np.add.at(sums, text, statistics[word] * times[:, None])
         fine = sums[:, 4] == 0
         text, word, times = (x[fine[text]] for x in (text, word, times))
         # All links of all words, then each pair of a text once.
-        sizes = ends[word + 1] - ends[word]
-        at = np.repeat(ends[word] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        at, sizes = spans(ends, word)
         pairs, pair = np.unique(pairs[at], return_inverse=True)
         held, first = np.unique(np.repeat(text, sizes) * len(pairs) + pair, return_inverse=True)
         times = np.bincount(first, np.repeat(times, sizes) * linked_times[at], len(held)).astype(np.int64)
@@ -197,6 +204,40 @@ class Aligner:
                 "pair": pair, "times": times}
 
 
+class KnownWords:
+    """Words that an aligner has aligned, by number. Most words of a text are frequent ones, aligned once for many packs."""
+
+    def __init__(self, aligner: Aligner) -> None:
+        self.aligner, self.aligned = aligner, None
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
+        self.again = np.zeros(0, bool)  # whether a word came in a later pack too
+
+    def numbered(self, texts: list[str | None]) -> list[list[int]]:
+        """The words of each text as numbers; ``aligned`` then has what the aligner tells of each of them."""
+        if len(self.number) > KNOWN_WORDS:
+            self.keep(np.flatnonzero(self.again)[:KNOWN_WORDS // 2])
+        before = len(self.number)
+        own = [[*map(self.number.__getitem__, WORD_BREAK.split(t))] if t else [] for t in texts]
+        new = [*islice(self.number, before, None)]
+        parts = [self.aligned] if self.aligned else []
+        parts += [self.aligner.align_words(new[i:i + WORDS_AT_ONCE]) for i in range(0, len(new) if parts else max(len(new), 1), WORDS_AT_ONCE)]
+        statistics, pairs, times = (np.concatenate([p[i] for p in parts]) for i in (0, 3, 4))
+        ends = np.append(0, np.cumsum(np.concatenate([np.diff(p[2]) for p in parts])))
+        self.aligned = statistics, [*chain.from_iterable(p[1] for p in parts)], ends, pairs, times
+        met = np.fromiter(chain.from_iterable(own), np.int64)
+        self.again = np.append(self.again, np.zeros(len(new), bool))
+        self.again[met[met < before]] = True
+        return own
+
+    def keep(self, kept: np.ndarray) -> None:
+        """Forget all words but those with the numbers ``kept``, which get new numbers."""
+        statistics, written, ends, pairs, times = self.aligned
+        words, (at, sizes) = [*self.number], spans(ends, kept)
+        self.number = defaultdict(count(len(kept)).__next__, {words[i]: n for n, i in enumerate(kept.tolist())})
+        self.aligned = statistics[kept], [written[i] for i in kept.tolist()], np.append(0, np.cumsum(sizes)), pairs[at], times[at]
+        self.again = np.zeros(len(kept), bool)
+
+
 def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text: str = "text", id_col: str = "doc_id",
           digest: bool = True) -> DataFrame:
     """(id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups) of every whole text.
@@ -212,11 +253,12 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text: str = "
     kind = docs.schema[id_col].dataType.simpleString()
 
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number, aligner = TaskContext.get().partitionId() << 32, Aligner.of(a, b)
+        known = KnownWords(aligner)
         for batch in batches:
             for start in range(0, batch.num_rows, PACK_ROWS):
                 rows = batch.slice(start, PACK_ROWS)
-                own = Aligner.of(a, b).align(rows["text"].to_pylist())
+                own = aligner.align(rows["text"].to_pylist(), known)
                 written = [hashlib.sha256(g.encode()).hexdigest() if g and digest else g for g in own["groups"]]
                 yield pa.RecordBatch.from_pydict({
                     "pack": [number], "ids": pa.array([rows["id"].to_pylist()], pa.list_(rows["id"].type)), "groups": [written],

@@ -173,3 +173,18 @@ def test_packs_are_aligned_in_bounded_pieces(monkeypatch):
     pieces = aligner.align(texts)
     assert sizes == [3, 3, 2] and all(np.array_equal(whole[c], pieces[c]) for c in whole)
     assert aligner.align([None, ""])["groups"] == ["", ""]  # nothing to align in the whole pack
+
+
+def test_frequent_words_are_aligned_once_for_many_packs(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", "rb") as first, open(f"{folder}/piece_bpe_32k.model", "rb") as second:
+        aligner = token_alignment.Aligner(first.read(), second.read())
+    packs = [["one two unbelievable", "three one"], ["one four", None, "three five six"], ["two one three seven"], ["two one three"]]
+    expected, words, align_words = [aligner.align(p) for p in packs], [], aligner.align_words
+    monkeypatch.setattr(token_alignment, "KNOWN_WORDS", 6)
+    monkeypatch.setattr(aligner, "align_words", lambda new: words.extend(new) or align_words(new))
+    known = token_alignment.KnownWords(aligner)
+    found = [aligner.align(p, known) for p in packs]
+    # After the second pack there are too many words: only those of both packs stay.
+    assert words == ["one", "two", "unbelievable", "three", "four", "five", "six", "two", "seven"]
+    assert all(np.array_equal(x[c], y[c]) for x, y in zip(expected, found, strict=True) for c in x)
