@@ -19,20 +19,20 @@ def components(links: DataFrame) -> DataFrame:
     Each step links nodes to the smallest node that they know, so that components shrink to stars in a number of steps
     that grows with the logarithm of their size. Only links are kept: no component is ever gathered in one place.
     """
-    links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state, last = None, None
+    # Every step reads its links several times, so the first ones are written too.
+    links = stored(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    state, last = None, links
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_smallest(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.filter("a != b").distinct()
+        large = large.filter("a != b")
         least = _smallest(large)
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             least.select("a", F.col("least").alias("b")))
         seen = Observation()
         links = stored(small.filter("a != b").distinct().observe(
             seen, F.count("*").alias("links"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), "components")
-        if last is not None:
-            discard(last)
+        discard(last)
         last = links
         before, state = state, seen.get
         if state == before:

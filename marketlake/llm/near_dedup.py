@@ -226,9 +226,9 @@ def find_classes(members: DataFrame, sketched: DataFrame, words: DataFrame, thre
         part = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
         if classes is not None:
             part = F.when(F.col("others") <= 16 * leaders, F.xxhash64("id")).otherwise(part)
-        heads = members.filter("open").groupBy("key", part).agg(
+        heads = stored(members.filter("open").groupBy("key", part).agg(
             F.min(F.struct("own", *[c for c in attributes if c != "own"])).alias("head")).select(
-            "key", *[F.col(f"head.{c}").alias(f"l_{c}") for c in attributes])
+            "key", *[F.col(f"head.{c}").alias(f"l_{c}") for c in attributes]), "leaders")
         unknown = (F.col("root") != F.col("l_root")) & may_be_similar(threshold)
         led = heads
         if classes is not None:
@@ -255,7 +255,7 @@ def find_classes(members: DataFrame, sketched: DataFrame, words: DataFrame, thre
         if first_round:
             members = members.join(sketched, "id")
         members = stored(members, "bucket-members")
-        discard(pairs, tested, *([] if last is None else [last]))  # this round's members hold all that the next needs
+        discard(heads, pairs, tested, *([] if last is None else [last]))  # this round's members hold all that the next needs
         last = members
         if members.isEmpty():
             return classes

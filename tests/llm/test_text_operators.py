@@ -181,6 +181,19 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in (100, 101, 102)}
 
 
+def test_links_are_computed_once_for_all_steps(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(i, i + 1) for i in range(10)], "a long, b long").mapInArrow(watched, "a long, b long")
+    assert components.components(links).count() == 11
+    assert computed.value == 10
+
+
 def test_main_text_of_pages(spark):
     page = """<!DOCTYPE html><title>No</title><style>p{}</style><script>var t="</p>";</script>
       <nav><a href=/>Home</a></nav><div class="ad top">Buy &amp; save</div><article><h1>A  heading</h1>
