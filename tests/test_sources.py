@@ -84,6 +84,15 @@ def landed(spark, orders, items, customers, sha="x"):
     }
 
 
+def test_large_files_are_hashed_in_turns(spark, scratch):
+    content = {"a b%20.csv": os.urandom(1000), "even.csv": os.urandom(256), "small.csv": b"x" * 64}
+    for name, data in content.items():
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(data)
+    got = {r["file_name"]: (r["size_bytes"], r["sha256"]) for r in file_manifest(spark, scratch, at_once=64).collect()}
+    assert got == {name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in content.items()}
+
+
 def test_interval_load_bounds_orphans_and_rerun(spark, scratch):
     orders = [tiny.order("start", "2021-01-01 00:00:00"), tiny.order("inside", " 2021-01-31 23:59:59"),
               tiny.order("end", "2021-02-01 00:00:00"), tiny.order("before", "2020-12-31 23:59:59")]
