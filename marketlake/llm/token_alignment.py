@@ -31,8 +31,8 @@ from marketlake.llm.batches import stored
 from marketlake.llm.pieces import MARK, read_model
 from marketlake.llm.token_counts import byte_symbols
 
-#: A blank after a word, with more text behind it.
-WORD_BREAK = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
+#: A blank after a word, with more text behind it. The pattern begins with the blank, which is what is searched for fastest.
+WORD_BREAK = re.compile(r" (?<=\S )(?=.)", re.DOTALL)
 PACK_ROWS = 400
 #: Distinct words of a pack that are encoded and aligned at once, which bounds the memory that their tokens take.
 WORDS_AT_ONCE = 5000
@@ -138,6 +138,7 @@ class Aligner:
             raise ValueError("the second vocabulary must not join words")
         self.b = Side([bytes([int(n[3:-1], 16)]) if self.second.is_byte(i) else n.replace(MARK, " ").encode()
                        for i, n in enumerate(names)], "|,")
+        self.shown = self.a.shown + self.b.shown
 
     @classmethod
     def of(cls, a: tuple[str, bytes], b: tuple[str, bytes]) -> Aligner:
@@ -148,10 +149,11 @@ class Aligner:
     def align_words(self, words: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """For distinct words: numbers of tokens, groups and links, and whether the bytes differ; the groups as text; where
         the links of each word begin and end, their pairs and how often each is linked."""
-        encoded = [e.ids for e in self.first.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
+        spaced = [f" {w}" for w in words]
+        encoded = [e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)]
         sides = [(np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids)))
                  for ids in (encoded, self.second.encode(words, num_threads=1))]
-        raw = [f" {w}".encode("utf-8", "surrogatepass") for w in words]
+        raw = [w.encode("utf-8", "surrogatepass") for w in spaced]
         fine = self.a.fits(*sides[0], raw) & self.b.fits(*sides[1], raw)
         (a, n_a), (b, n_b) = ((ids[np.repeat(fine, n)], n * fine) for ids, n in sides)
         bounds = [np.append(0, np.cumsum(n[fine])) for n in (n_a, n_b)]
@@ -163,17 +165,13 @@ class Aligner:
         ends = np.append(0, np.cumsum(np.bincount(word[group], minlength=len(words))))
         n_links = np.bincount(word, np.diff(a_cuts) * np.diff(b_cuts), len(words)).astype(np.int64)
         # All ids in their order in the text of the groups: those of a group's first side, then those of its second.
-        shown, at = [], []
-        for side, ids, cuts, others in ((self.a, a, a_cuts, b_cuts[:-1]), (self.b, b, b_cuts, a_cuts[1:])):
-            own = np.full(len(ids), len(side.content))
-            own[cuts[:-1]] = 0
-            shown.append(ids + own)
-            at.append(np.arange(len(ids)) + np.repeat(others, np.diff(cuts)))
-        text = np.empty(len(a) + len(b), object)
-        for side, numbers, place in zip((self.a, self.b), shown, at, strict=True):
-            text[place] = list(map(side.shown.__getitem__, numbers.tolist()))
+        shown = np.empty(len(a) + len(b), np.int64)
+        for side, ids, cuts, others, start in ((self.a, a, a_cuts, b_cuts[:-1], 0), (self.b, b, b_cuts, a_cuts[1:], len(self.a.shown))):
+            own = np.full(len(ids), start + len(side.content))
+            own[cuts[:-1]] = start
+            shown[np.arange(len(ids)) + np.repeat(others, np.diff(cuts))] = ids + own
         cuts = np.append(0, np.cumsum(n_a + n_b)).tolist()
-        text = text.tolist()
+        text = list(map(self.shown.__getitem__, shown.tolist()))
         written = ["".join(text[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
         return np.stack([n_a, n_b, n_groups, n_links, ~fine], axis=1), written, ends, pair, times
 
@@ -223,7 +221,9 @@ class KnownWords:
         parts += [self.aligner.align_words(new[i:i + WORDS_AT_ONCE]) for i in range(0, len(new) if parts else max(len(new), 1), WORDS_AT_ONCE)]
         statistics, pairs, times = (np.concatenate([p[i] for p in parts]) for i in (0, 3, 4))
         ends = np.append(0, np.cumsum(np.concatenate([np.diff(p[2]) for p in parts])))
-        self.aligned = statistics, [*chain.from_iterable(p[1] for p in parts)], ends, pairs, times
+        written = parts[0][1]
+        written.extend(chain.from_iterable(p[1] for p in parts[1:]))
+        self.aligned = statistics, written, ends, pairs, times
         met = np.fromiter(chain.from_iterable(own), np.int64)
         self.again = np.append(self.again, np.zeros(len(new), bool))
         self.again[met[met < before]] = True
