@@ -17,7 +17,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, islice
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +111,7 @@ class Side:
         fine = total[ends] - total[ends - counts] == at
         same = np.repeat(fine, counts)
         made = np.frombuffer(b"".join(map(self.content.__getitem__, ids[same].tolist())), np.uint8)
-        given = np.frombuffer(b"".join(w for w, ok in zip(words, fine.tolist(), strict=True) if ok), np.uint8)
+        given = np.frombuffer(b"".join(words if fine.all() else compress(words, fine.tolist())), np.uint8)
         fine[np.repeat(np.flatnonzero(fine), at[fine])[made != given]] = False
         return fine
 
@@ -139,6 +139,7 @@ class Aligner:
         self.b = Side([bytes([int(n[3:-1], 16)]) if self.second.is_byte(i) else n.replace(MARK, " ").encode()
                        for i, n in enumerate(names)], "|,")
         self.shown = self.a.shown + self.b.shown
+        self.width = np.array([len(s) for s in self.shown])
 
     @classmethod
     def of(cls, a: tuple[str, bytes], b: tuple[str, bytes]) -> Aligner:
@@ -170,9 +171,9 @@ class Aligner:
             own = np.full(len(ids), start + len(side.content))
             own[cuts[:-1]] = start
             shown[np.arange(len(ids)) + np.repeat(others, np.diff(cuts))] = ids + own
-        cuts = np.append(0, np.cumsum(n_a + n_b)).tolist()
-        text = list(map(self.shown.__getitem__, shown.tolist()))
-        written = ["".join(text[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
+        text = "".join(map(self.shown.__getitem__, shown.tolist()))
+        cuts = np.append(0, np.cumsum(self.width[shown]))[np.append(0, np.cumsum(n_a + n_b))].tolist()
+        written = [text[i:j] for i, j in zip(cuts, cuts[1:], strict=False)]
         return np.stack([n_a, n_b, n_groups, n_links, ~fine], axis=1), written, ends, pair, times
 
     def align(self, texts: list[str | None], known: KnownWords | None = None) -> dict:
